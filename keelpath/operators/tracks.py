@@ -45,7 +45,7 @@ def chunk_id(ts: Column, chunk_s: int) -> Column:
 
 def with_neighbours(
     df: DataFrame,
-    key: str = "mmsi",
+    key: str | Sequence[str] = "mmsi",
     order: Sequence[str] = TRACK_ORDER,
     carry: Sequence[str] = ("ts", "lat", "lon", "sog", "cog"),
     chunk_s: int = 3600,
@@ -61,18 +61,19 @@ def with_neighbours(
         raise ValueError("track order must start with the time column")
     if not previous and not last:
         return df
-    w = Window.partitionBy(key, _CHUNK).orderBy(*order_columns(order))
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_columns(order))
     staged = df.withColumn(_CHUNK, chunk_id(F.col(time_col), chunk_s))
     if previous:
         staged = staged.withColumn(_PREV_IN, F.lag(F.struct(*[F.col(c) for c in carry])).over(w))
     if last:
         staged = staged.withColumn(_HAS_NEXT, F.lead(F.lit(1)).over(w).isNotNull())
 
-    cw = Window.partitionBy(key).orderBy(_CHUNK)
-    chunks = staged.groupBy(key, _CHUNK).agg(
+    cw = Window.partitionBy(*keys).orderBy(_CHUNK)
+    chunks = staged.groupBy(*keys, _CHUNK).agg(
         F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_tail")
     )
-    chunk_cols = [F.col(key), F.col(_CHUNK)]
+    chunk_cols = [*[F.col(k) for k in keys], F.col(_CHUNK)]
     if previous:
         tail = F.struct(*[F.col("_tail")[f"_c_{c}"].alias(c) for c in carry])
         chunk_cols.append(F.lag(tail).over(cw).alias("_prev_chunk_tail"))
@@ -80,9 +81,39 @@ def with_neighbours(
         chunk_cols.append(F.lead(F.col(_CHUNK)).over(cw).isNull().alias("_last_chunk"))
     chunks = chunks.select(*chunk_cols)
 
-    joined = staged.join(chunks, [key, _CHUNK], "inner")
+    joined = staged.join(chunks, [*keys, _CHUNK], "inner")
     if previous:
         joined = joined.withColumn(PREV, F.coalesce(F.col(_PREV_IN), F.col("_prev_chunk_tail")))
     if last:
         joined = joined.withColumn(IS_LAST, ~F.col(_HAS_NEXT) & F.col("_last_chunk"))
     return joined.drop(_CHUNK, _PREV_IN, _HAS_NEXT, "_prev_chunk_tail", "_last_chunk")
+
+
+def with_running_sum(
+    df: DataFrame,
+    value: Column,
+    out: str,
+    key: str | Sequence[str] = "mmsi",
+    order: Sequence[str] = TRACK_ORDER,
+    chunk_s: int = 3600,
+    time_col: str = "ts",
+) -> DataFrame:
+    """Add ``out``, the running sum of ``value`` over each track in track order, current
+    row included.
+
+    A parallel prefix sum: running sums inside each (track, chunk), plus the total of all
+    earlier chunks of the track, taken from the small chunk table."""
+    if not order or order[0] != time_col:
+        raise ValueError("track order must start with the time column")
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order_columns(order)).rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.withColumn(_CHUNK, chunk_id(F.col(time_col), chunk_s)).withColumn("_v", value)
+    staged = staged.withColumn("_in_chunk", F.sum("_v").over(w))
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = staged.groupBy(*keys, _CHUNK).agg(F.sum("_v").alias("_chunk_total"))
+    chunks = chunks.select(*keys, _CHUNK, F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
+    return (
+        staged.join(chunks, [*keys, _CHUNK], "inner")
+        .withColumn(out, F.col("_offset") + F.col("_in_chunk"))
+        .drop(_CHUNK, "_v", "_in_chunk", "_offset")
+    )

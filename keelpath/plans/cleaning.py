@@ -72,4 +72,5 @@ def min_fix_filter(cleaned: DataFrame, min_fixes: int = 10, chunk_s: int = 3600)
     totals = per_chunk.withColumn("_total", F.sum("_n").over(Window.partitionBy("mmsi"))).filter(
         F.col("_total") >= min_fixes
     )
-    return staged.join(totals.select("mmsi", "_chunk"), ["mmsi", "_chunk"], "left_semi").drop("_chunk")
+    kept = staged.join(totals.select("mmsi", "_chunk"), ["mmsi", "_chunk"], "left_semi")
+    return kept.select(*cleaned.columns)

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 
 def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return (
-        f"(2 * 6371.0088 * asin(least(1.0, sqrt("
-        f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+    root = (
+        f"sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * "
-        f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))"
+        f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
     )
+    # A CASE, not least(): DuckDB's least() skips NULL arguments.
+    return f"(2 * 6371.0088 * asin(CASE WHEN {root} > 1.0 THEN 1.0 ELSE {root} END))"
 
 
 _NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
