@@ -97,11 +97,17 @@ FIX_SCHEMA = T.StructType(
 )
 
 
+# Text no report field holds.  As the reader's null marker it makes an unquoted empty
+# field NULL while a quoted empty field ("") stays the empty string.
+_NULL_MARKER = "\u0001"
+
+
 def csv_options() -> dict[str, str]:
     """Reader options for the report CSV: headed, comma-separated, RFC 4180 quoting, an
     empty field is NULL and a quoted empty field the empty string; short lines are padded
     with NULL instead of failing."""
     return {
+        "nullValue": _NULL_MARKER,
         "header": "true",
         "sep": ",",
         "quote": '"',
@@ -123,9 +129,10 @@ def read_report_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select(*REPORT_COLUMNS, F.col("_metadata.file_name").alias("src_file"))
 
 
-def select_fields(reports: DataFrame) -> DataFrame:
-    """Keep the eleven used fields under their internal names, values untouched."""
-    return reports.select(*[F.col(src).alias(dst) for dst, src in SELECTED_FIELDS])
+def select_fields(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the eleven used fields under their internal names, values untouched, plus
+    any columns named in ``keep``."""
+    return reports.select(*[F.col(src).alias(dst) for dst, src in SELECTED_FIELDS], *keep)
 
 
 def parse_fields(selected: DataFrame) -> DataFrame:
@@ -156,10 +163,7 @@ def typed_fixes(reports: DataFrame, keep_source: bool = False) -> DataFrame:
     """Raw report rows to typed fixes: ``select_fields`` then ``parse_fields``.
 
     With ``keep_source`` the ``src_file`` column is carried along."""
-    selected = select_fields(reports)
-    if keep_source:
-        selected = selected.withColumn("src_file", reports["src_file"])
-    return parse_fields(selected)
+    return parse_fields(select_fields(reports, ("src_file",) if keep_source else ()))
 
 
 def with_day(fixes: DataFrame) -> DataFrame:
