@@ -92,7 +92,7 @@ def with_danger_score(candidates: DataFrame, s: Scoring = Scoring()) -> DataFram
     return scored.withColumn("danger_score", total.cast("int"))
 
 
-def closest_approach(candidates: DataFrame) -> DataFrame:
+def closest_approach(candidates: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per vessel pair: its candidate with the smallest distance in whole
     millimetres, then earliest ``ts_a``, then earliest ``ts_b``, remaining ties broken by
     the candidate de-duplication order.
@@ -101,7 +101,7 @@ def closest_approach(candidates: DataFrame) -> DataFrame:
     together for hours reduces inside each task before anything is shuffled.  Because the
     order extends the de-duplication order, running it on raw or de-duplicated
     candidates gives the same rows.  Any extra columns (scores) are carried along."""
-    key = ["mmsi_a", "mmsi_b"]
+    key = [*group_cols, "mmsi_a", "mmsi_b"]
     lead = ["ts_a", "ts_b", *DEDUPE_ORDER]
     rest = [c for c in candidates.columns if c not in key and c not in lead]
     best = F.min(F.struct(distance_mm(F.col("dist_m")).alias("_mm"), *[F.col(c) for c in lead], *[F.col(c) for c in rest]))
@@ -130,9 +130,9 @@ def event_order() -> list[Column]:
     ]
 
 
-def rank_events(events: DataFrame) -> DataFrame:
-    """Add ``rank`` 1..n over all events in ``event_order``."""
-    return global_row_number(events, event_order(), "rank")
+def rank_events(events: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``rank`` 1..n over all events in ``event_order`` (per group, if given)."""
+    return global_row_number(events, event_order(), "rank", group_cols=group_cols)
 
 
 def top_events(events: DataFrame, n: int = 5) -> DataFrame:

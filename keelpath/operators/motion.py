@@ -22,10 +22,10 @@ def implied_knots(dist_km: Column, dt_s: Column) -> Column:
     return F.when(dt_s.isNull() | (dt_s == 0), F.lit(0.0)).otherwise(speed)
 
 
-def with_implied_speed(fixes: DataFrame, chunk_s: int = 3600) -> DataFrame:
+def with_implied_speed(fixes: DataFrame, chunk_s: int = 3600, key: str | tuple[str, ...] = "mmsi") -> DataFrame:
     """Add ``dt_prev_s``, ``dist_prev_km`` and ``implied_kn`` against each fix's previous
-    fix in track order; all input columns are kept."""
-    df = with_neighbours(fixes, carry=("ts", "lat", "lon"), chunk_s=chunk_s)
+    fix in track order; all input columns are kept.  ``key`` names the track."""
+    df = with_neighbours(fixes, key=key, carry=("ts", "lat", "lon"), chunk_s=chunk_s)
     prev = F.col(PREV)
     dt = seconds_between(prev["ts"], F.col("ts"))
     dist = haversine_km(prev["lat"], prev["lon"], F.col("lat"), F.col("lon"))
@@ -42,14 +42,16 @@ def implied_speed(fixes: DataFrame, chunk_s: int = 3600) -> DataFrame:
     return with_implied_speed(fixes, chunk_s).select("mmsi", "ts", "lat", "lon", "dt_prev_s", "dist_prev_km", "implied_kn")
 
 
-def gps_jump_filter(fixes: DataFrame, cleaning: Cleaning = Cleaning(), chunk_s: int = 3600) -> DataFrame:
+def gps_jump_filter(
+    fixes: DataFrame, cleaning: Cleaning = Cleaning(), chunk_s: int = 3600, key: str | tuple[str, ...] = "mmsi"
+) -> DataFrame:
     """Drop each fix whose implied speed from the previous *input* fix exceeds the limit.
 
     One pass: the predecessor is never recomputed after dropping, so a lone spike removes
     itself and the next good fix, and a track's first fix always stays."""
     cols = fixes.columns
     return (
-        with_implied_speed(fixes, chunk_s)
+        with_implied_speed(fixes, chunk_s, key)
         .filter(F.col("implied_kn") <= cleaning.max_implied_kn)
         .select(*cols)
     )
@@ -62,10 +64,10 @@ def course_delta(cog: Column, prev_cog: Column) -> Column:
     return F.coalesce(F.round(turn, 2), F.lit(0.0))
 
 
-def with_motion_features(moving: DataFrame, chunk_s: int = 3600) -> DataFrame:
+def with_motion_features(moving: DataFrame, chunk_s: int = 3600, key: str | tuple[str, ...] = "mmsi") -> DataFrame:
     """Add ``delta_sog``, ``delta_cog``, ``report_interval_sec`` and ``is_last_signal``
     against each moving fix's previous moving fix; all input columns are kept."""
-    df = with_neighbours(moving, carry=("ts", "sog", "cog"), chunk_s=chunk_s, last=True)
+    df = with_neighbours(moving, key=key, carry=("ts", "sog", "cog"), chunk_s=chunk_s, last=True)
     prev = F.col(PREV)
     return (
         df.withColumn("delta_sog", F.round(F.col("sog") - prev["sog"], 2))

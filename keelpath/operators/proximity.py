@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelpath.functions.geo import cap_half_height_deg, cap_half_width_deg, haversine_km
-from keelpath.params import Area, Proximity
+from keelpath.functions.geo import haversine_km
+from keelpath.params import EARTH_RADIUS_KM, Area, Proximity
 
 # Guard against rounding at the edge of a tolerance box, in degrees.
 BOX_PAD_DEG = 1e-9
@@ -119,21 +119,30 @@ def _lon_cover(lon: Column, half_width: Column, origin_lon: float, cell_deg: flo
     return F.when(half_width.isNull() | (half_width >= 180.0), all_cells).otherwise(F.array_distinct(F.concat(*parts)))
 
 
-def tolerance_cover(df: DataFrame, prox: Proximity = Proximity(), origin: Area = Area()) -> DataFrame:
+def _tolerances(prox: Proximity, tolerance_cols: tuple[str, str] | None) -> tuple[Column, Column]:
+    """(distance tolerance in m, time tolerance in s) as columns: literals from ``prox``
+    or, for keyed runs with their own tolerances, the named per-row columns."""
+    if tolerance_cols is None:
+        return F.lit(float(prox.dist_tol_m)), F.lit(float(prox.time_tol_s))
+    return F.col(tolerance_cols[0]).cast("double"), F.col(tolerance_cols[1]).cast("double")
+
+
+def tolerance_cover(
+    df: DataFrame, prox: Proximity = Proximity(), origin: Area = Area(), tolerance_cols: tuple[str, str] | None = None
+) -> DataFrame:
     """One row per fix and bucket overlapped by its tolerance box (``cov_*`` columns)."""
-    dist_km = prox.dist_tol_m / 1000.0
-    dlat = cap_half_height_deg(dist_km) + BOX_PAD_DEG
+    dist_m, time_s = _tolerances(prox, tolerance_cols)
+    angle = dist_m / F.lit(1000.0 * EARTH_RADIUS_KM)
+    dlat = F.degrees(angle) + F.lit(BOX_PAD_DEG)
     lat = F.col("lat")
-    reaches_pole = (lat + F.lit(dlat) >= 90.0) | (lat - F.lit(dlat) <= -90.0)
-    half_width = F.when(~reaches_pole, cap_half_width_deg(lat, dist_km) + F.lit(BOX_PAD_DEG))
+    reaches_pole = (lat + dlat >= 90.0) | (lat - dlat <= -90.0)
+    ratio = F.sin(angle) / F.cos(F.radians(lat))
+    half_width = F.when(~reaches_pole & (ratio < 1.0), F.degrees(F.asin(ratio)) + F.lit(BOX_PAD_DEG))
     epoch = F.unix_seconds(F.col("ts")).cast("double")
-    t_cover = F.sequence(
-        _time_bin(epoch - F.lit(float(prox.time_tol_s)), prox.bin_s),
-        _time_bin(epoch + F.lit(float(prox.time_tol_s)), prox.bin_s),
-    )
+    t_cover = F.sequence(_time_bin(epoch - time_s, prox.bin_s), _time_bin(epoch + time_s, prox.bin_s))
     lat_cover = F.sequence(
-        _cell(F.greatest(lat - F.lit(dlat), F.lit(-90.0)), origin.center_lat, prox.cell_deg),
-        _cell(F.least(lat + F.lit(dlat), F.lit(90.0)), origin.center_lat, prox.cell_deg),
+        _cell(F.greatest(lat - dlat, F.lit(-90.0)), origin.center_lat, prox.cell_deg),
+        _cell(F.least(lat + dlat, F.lit(90.0)), origin.center_lat, prox.cell_deg),
     )
     return (
         df.withColumn("cov_time_bin", F.explode(t_cover))
@@ -153,6 +162,8 @@ def proximity_pairs(
     fields: dict[str, str] | None = None,
     id_col: str = "mmsi",
     streaming_time_bound: bool = False,
+    group_cols: tuple[str, ...] = (),
+    tolerance_cols: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Every ordered pair (a, b) of rows with ``id_a < id_b``, time difference at most
     ``time_tol_s`` and great-circle distance at most ``dist_tol_m``.
@@ -161,32 +172,44 @@ def proximity_pairs(
     include ``mmsi``, ``ts``, ``lat`` and ``lon``.  Adds ``dist_m`` and ``dt_sec``.
 
     With ``streaming_time_bound`` the time tolerance is also stated as an interval on the
-    event-time columns, which a stream-stream join needs to drop old state."""
+    event-time columns, which a stream-stream join needs to drop old state.
+
+    ``group_cols`` are extra equality keys (pairs only form inside one group) and
+    ``tolerance_cols`` name per-row distance and time tolerance columns; both are carried
+    through unsuffixed."""
     fields = dict(fields or {"mmsi": id_col, "ts": "ts", "lat": "lat", "lon": "lon"})
-    dlat = cap_half_height_deg(prox.dist_tol_m / 1000.0) + BOX_PAD_DEG
     base = fixes.filter(F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-
-    probe = tolerance_cover(base, prox, origin)
-    probe = _side(probe, "a", fields | {"_tb": "cov_time_bin", "_cla": "cov_cell_lat", "_clo": "cov_cell_lon"})
-    home = _side(home_bucket(base, prox, origin), "b", fields | {"_tb": "time_bin", "_cla": "cell_lat", "_clo": "cell_lon"})
-
+    keyed = {f"_g{i}": g for i, g in enumerate(group_cols)}
+    tols = {"_tol_d": tolerance_cols[0], "_tol_t": tolerance_cols[1]} if tolerance_cols else {}
+
+    probe = tolerance_cover(base, prox, origin, tolerance_cols)
+    probe = _side(probe, "a", fields | keyed | tols | {"_tb": "cov_time_bin", "_cla": "cov_cell_lat", "_clo": "cov_cell_lon"})
+    home = _side(home_bucket(base, prox, origin), "b", fields | keyed | {"_tb": "time_bin", "_cla": "cell_lat", "_clo": "cell_lon"})
+
+    if tolerance_cols:
+        dist_tol, time_tol = F.col("_tol_d_a"), F.col("_tol_t_a")
+    else:
+        dist_tol, time_tol = F.lit(float(prox.dist_tol_m)), F.lit(float(prox.time_tol_s))
+    dlat = F.degrees(dist_tol / F.lit(1000.0 * EARTH_RADIUS_KM)) + F.lit(BOX_PAD_DEG)
     dt = F.abs(F.unix_seconds(F.col("ts_a")) - F.unix_seconds(F.col("ts_b")))
     dist_m = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) * F.lit(1000.0)
+    cond = (F.col("_tb_a") == F.col("_tb_b")) & (F.col("_cla_a") == F.col("_cla_b")) & (F.col("_clo_a") == F.col("_clo_b"))
+    for g in keyed:
+        cond = cond & (F.col(f"{g}_a") == F.col(f"{g}_b"))
     cond = (
-        (F.col("_tb_a") == F.col("_tb_b"))
-        & (F.col("_cla_a") == F.col("_cla_b"))
-        & (F.col("_clo_a") == F.col("_clo_b"))
+        cond
         & (F.col("mmsi_a") < F.col("mmsi_b"))
-        & (dt <= F.lit(prox.time_tol_s))
-        & (F.abs(F.col("lat_a") - F.col("lat_b")) <= F.lit(dlat))
-        & (dist_m <= F.lit(prox.dist_tol_m))
+        & (dt <= time_tol)
+        & (F.abs(F.col("lat_a") - F.col("lat_b")) <= dlat)
+        & (dist_m <= dist_tol)
     )
     if streaming_time_bound:
         tol = F.expr(f"INTERVAL {float(prox.time_tol_s)} SECONDS")
         cond = cond & (F.col("ts_b") >= F.col("ts_a") - tol) & (F.col("ts_b") <= F.col("ts_a") + tol)
     joined = probe.join(home, cond, "inner")
     out = [f"{name}_{s}" for name in fields for s in ("a", "b")]
-    return joined.select(*out, dist_m.alias("dist_m"), dt.alias("dt_sec"))
+    groups = [F.col(f"{g}_a").alias(src) for g, src in keyed.items()]
+    return joined.select(*groups, *out, dist_m.alias("dist_m"), dt.alias("dt_sec"))
 
 
 # Featured-fix columns carried into a candidate: (candidate name, fix column).
@@ -202,10 +225,16 @@ CANDIDATE_FIELDS = {
 }
 
 
-def proximity_join(featured: DataFrame, prox: Proximity = Proximity(), origin: Area = Area()) -> DataFrame:
+def proximity_join(
+    featured: DataFrame,
+    prox: Proximity = Proximity(),
+    origin: Area = Area(),
+    group_cols: tuple[str, ...] = (),
+    tolerance_cols: tuple[str, str] | None = None,
+) -> DataFrame:
     """Candidates: pairs of featured moving fixes of two vessels within tolerance."""
-    pairs = proximity_pairs(featured, prox, origin, fields=CANDIDATE_FIELDS)
-    return pairs.select(*CANDIDATE_COLUMNS)
+    pairs = proximity_pairs(featured, prox, origin, fields=CANDIDATE_FIELDS, group_cols=group_cols, tolerance_cols=tolerance_cols)
+    return pairs.select(*group_cols, *CANDIDATE_COLUMNS)
 
 
 def dedupe_candidates(candidates: DataFrame) -> DataFrame:

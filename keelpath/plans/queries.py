@@ -43,6 +43,7 @@ from keelpath.operators.trajectories import event_trajectories as _event_traject
 from keelpath.operators.trajectories import speed_band as _speed_band
 from keelpath.operators.trajectories import track_paths as _track_paths
 from keelpath.params import JobParams
+from keelpath.plans.areas import multi_area_encounters as _multi_area_encounters
 from keelpath.plans.cleaning import clean_fixes as _clean_fixes
 from keelpath.plans.cleaning import cleaning_stages, min_fix_filter as _min_fix_filter
 from keelpath.plans.detection import EVENT_COLUMNS, detection_stages, events_from_candidates
@@ -375,3 +376,7 @@ def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     if fitted.model is not None:
         fitted.model.write().overwrite().save(scratch_path(spark, "collision-model"))
     return score_collisions(fitted, events)
+
+
+def multi_area_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _multi_area_encounters(parse_fields(spark, data_dir), table(spark, data_dir, "watch_areas"), P)
