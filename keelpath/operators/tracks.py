@@ -6,8 +6,7 @@ busy ferry alone can hold a tenth of all rows.  Instead the track is cut into ti
 
 1. ``lag``/``lead`` run over ``Window.partitionBy(vessel, chunk)``, so a vessel spreads
    over as many tasks as it has chunks;
-2. each chunk's last row is reduced with ``max(struct(...))`` (partial aggregation, in the
-   same stage as the window because the clustering is identical);
+2. each chunk's last row is the row the window finds without a successor;
 3. a window over that small chunk table (one row per vessel and chunk) finds the previous
    chunk's last row and whether a chunk is the vessel's last;
 4. the chunk table is joined back on (vessel, chunk); the large side keeps its
@@ -66,17 +65,17 @@ def with_neighbours(
     staged = df.withColumn(_CHUNK, chunk_id(F.col(time_col), chunk_s))
     if previous:
         staged = staged.withColumn(_PREV_IN, F.lag(F.struct(*[F.col(c) for c in carry])).over(w))
-    if last:
-        staged = staged.withColumn(_HAS_NEXT, F.lead(F.lit(1)).over(w).isNotNull())
+    staged = staged.withColumn(_HAS_NEXT, F.lead(F.lit(1)).over(w).isNotNull())
 
+    # A chunk's tail is its row without a successor, read off the window output, so the
+    # input is not computed a second time for it.
     cw = Window.partitionBy(*keys).orderBy(_CHUNK)
-    chunks = staged.groupBy(*keys, _CHUNK).agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_tail")
+    chunks = staged.filter(~F.col(_HAS_NEXT)).select(
+        *keys, _CHUNK, F.struct(*[F.col(c) for c in carry]).alias("_tail")
     )
     chunk_cols = [*[F.col(k) for k in keys], F.col(_CHUNK)]
     if previous:
-        tail = F.struct(*[F.col("_tail")[f"_c_{c}"].alias(c) for c in carry])
-        chunk_cols.append(F.lag(tail).over(cw).alias("_prev_chunk_tail"))
+        chunk_cols.append(F.lag(F.col("_tail")).over(cw).alias("_prev_chunk_tail"))
     if last:
         chunk_cols.append(F.lead(F.col(_CHUNK)).over(cw).isNull().alias("_last_chunk"))
     chunks = chunks.select(*chunk_cols)

@@ -120,6 +120,13 @@ def clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_fixes(parse_fields(spark, data_dir), P)
 
 
+def stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned fixes computed once and checkpointed, for queries that read them for
+    detection and again for names or trajectories."""
+    scratch_path(spark, "cleaned")
+    return clean_fixes(spark, data_dir).checkpoint(eager=True)
+
+
 def cleaned_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_fixes(spark, data_dir).agg(F.count(F.lit(1)).alias("n_cleaned"))
 
@@ -238,19 +245,19 @@ def top_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     top = top_events(events_from_candidates(detection_stages(cleaned, P).candidates, P), P.report.top_n)
     return label_events(top.select(*RANKED_COLUMNS), _resolve_names(cleaned)).select(*RANKED_COLUMNS, "name_a", "name_b")
 
 
 def event_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     top = top_events(events_from_candidates(detection_stages(cleaned, P).candidates, P), P.report.top_n)
     return _event_trajectories(top, cleaned, P.report)
 
 
 def track_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     top = top_events(events_from_candidates(detection_stages(cleaned, P).candidates, P), P.report.top_n)
     return _track_paths(_event_trajectories(top, cleaned, P.report), _resolve_names(cleaned))
 
@@ -264,12 +271,12 @@ def detect_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     return _collision_report(events_from_candidates(detection_stages(cleaned, P).candidates, P), cleaned, P)
 
 
 def collision_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     return _collision_trajectories(events_from_candidates(detection_stages(cleaned, P).candidates, P), cleaned, P)
 
 
@@ -332,7 +339,7 @@ def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vessel_encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     events = events_from_candidates(detection_stages(cleaned, P).candidates, P)
     return analytics.vessel_encounter_summary(events, _resolve_names(cleaned))
 
@@ -350,7 +357,7 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_id_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_fixes(spark, data_dir)
+    cleaned = stored_cleaned(spark, data_dir)
     events = events_from_candidates(detection_stages(cleaned, P).candidates, P)
     return analytics.suspect_id_events(events, cleaned, P.cleaning.min_fixes)
 

@@ -143,7 +143,7 @@ def parse_fields(selected: DataFrame) -> DataFrame:
     error, and text fields are copied verbatim.  Extra input columns are passed through.
     """
     extra = [c for c in selected.columns if c not in {name for name, _ in SELECTED_FIELDS}]
-    return selected.select(
+    typed = F.struct(
         F.col("mobile_type"),
         parse_long(F.col("mmsi")).alias("mmsi"),
         parse_double(F.col("lat")).alias("lat"),
@@ -155,8 +155,12 @@ def parse_fields(selected: DataFrame) -> DataFrame:
         F.col("name"),
         F.col("ship_type"),
         parse_utc(F.col("ts_raw")).alias("ts"),
-        *extra,
+        *[F.col(c) for c in extra],
     )
+    # The typed row comes out of a one-element generator.  Filters on typed fields then
+    # stay above it and read the parsed values, instead of Catalyst substituting the
+    # parsing expressions into every predicate that mentions a field.
+    return selected.select(F.inline(F.array(typed)))
 
 
 def typed_fixes(reports: DataFrame, keep_source: bool = False) -> DataFrame:
