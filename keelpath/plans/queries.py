@@ -387,3 +387,21 @@ def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_area_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _multi_area_encounters(parse_fields(spark, data_dir), table(spark, data_dir, "watch_areas"), P)
+
+
+def materialize_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned fixes once as Parquet partitioned by UTC day (below the
+    session's checkpoint folder) and return the stored table."""
+    from keelpath.functions.times import utc_date
+
+    path = scratch_path(spark, "cleaned-fixes")
+    clean_fixes(spark, data_dir).withColumn("day", utc_date(F.col("ts"))).write.partitionBy("day").parquet(path)
+    return spark.read.parquet(path)
+
+
+def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report of a run (table and text lines with the headline) and read the
+    text back: one row per written line, headline first."""
+    out = scratch_path(spark, "report-sink")
+    summary = run_collision_job(spark, f"{data_dir.rstrip('/')}/ais_reports.parquet", out, P, input_format="parquet")
+    return spark.read.text(summary.text_path)
