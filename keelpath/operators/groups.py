@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         else:
             jumped = jumped.cache()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
