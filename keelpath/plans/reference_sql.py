@@ -243,3 +243,185 @@ EVENT_TRAJECTORIES_SQL = _with(
      AND c.ts BETWEEN r.collision_ts - INTERVAL 600 SECOND AND r.collision_ts + INTERVAL 600 SECOND
     WHERE r.rank <= 5""",
 )
+
+_FIX_COLS = "mobile_type, mmsi, lat, lon, nav_status, sog, cog, heading, name, ship_type, ts"
+
+SELECT_FIELDS_SQL = """SELECT report_time AS ts_raw, mobile_type, mmsi, latitude AS lat, longitude AS lon, nav_status,
+       sog, cog, heading, name, ship_type FROM ais_reports
+"""
+
+VALID_POSITIONS_SQL = _with(
+    PARSED_CTE,
+    f"""SELECT {_FIX_COLS} FROM parsed WHERE ts IS NOT NULL AND mmsi > 0 AND lat BETWEEN -90 AND 90
+    AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)""",
+)
+
+MOBILE_CLASS_FILTER_SQL = _with(
+    PARSED_CTE, f"SELECT {_FIX_COLS} FROM parsed WHERE mobile_type IS NULL OR mobile_type IN ('Class A', 'Class B')"
+)
+
+TIME_RANGE_FILTER_SQL = _with(
+    PARSED_CTE,
+    f"SELECT {_FIX_COLS} FROM parsed WHERE ts >= TIMESTAMP '2021-12-01 00:00:00' AND ts <= TIMESTAMP '2021-12-31 23:59:59'",
+)
+
+BBOX_FILTER_SQL = _with(
+    PARSED_CTE,
+    f"""SELECT {_FIX_COLS} FROM parsed WHERE ts IS NOT NULL AND mmsi > 0 AND lat BETWEEN -90 AND 90
+    AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0) AND {_BOX}""",
+)
+
+RADIUS_FILTER_SQL = _with(
+    PARSED_CTE,
+    f"""SELECT * FROM (
+      SELECT {_FIX_COLS}, {_haversine('lat', 'lon', '55.225', '14.245')} AS dist_center_km FROM parsed
+      WHERE ts IS NOT NULL AND mmsi > 0 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+        AND NOT (lat = 0 AND lon = 0) AND {_BOX}
+    ) WHERE dist_center_km <= 92.6""",
+)
+
+HAVERSINE_DISTANCE_SQL = f"SELECT feed_offset, {_haversine('lat', 'lon', '55.225', '14.245')} AS dist_km FROM report_feed\n"
+
+GPS_JUMP_FILTER_SQL = CLEAN_FIXES_SQL
+
+MIN_FIX_FILTER_SQL = _with(
+    CLEANING_CTES, "SELECT * FROM cleaned WHERE mmsi IN (SELECT mmsi FROM cleaned GROUP BY mmsi HAVING count(*) >= 10)"
+)
+
+SERVICE_VESSEL_FILTER_SQL = _with(DETECTION_CTES, "SELECT * FROM not_service")
+
+MOVING_FILTER_SQL = MOVING_SQL
+
+SPEED_CHANGE_SQL = _with(DETECTION_CTES, "SELECT mmsi, ts, lat, lon, sog, delta_sog FROM featured")
+COURSE_CHANGE_SQL = _with(DETECTION_CTES, "SELECT mmsi, ts, lat, lon, cog, delta_cog FROM featured")
+REPORT_INTERVAL_SQL = _with(DETECTION_CTES, "SELECT mmsi, ts, lat, lon, report_interval_sec FROM featured")
+LAST_SIGNAL_SQL = _with(DETECTION_CTES, "SELECT mmsi, ts, lat, lon, is_last_signal FROM featured")
+
+SPACE_TIME_BUCKETS_SQL = _with(
+    DETECTION_CTES,
+    """SELECT mmsi, ts, lat, lon, CAST(floor(epoch(ts) / 60) AS BIGINT) AS time_bin,
+           CAST(floor((lat - 55.225) / 0.01) AS INTEGER) AS cell_lat, CAST(floor((lon - 14.245) / 0.01) AS INTEGER) AS cell_lon
+    FROM moving""",
+)
+
+EVENT_LOCATION_SQL = _with(DETECTION_CTES, "SELECT mmsi_a, mmsi_b, collision_lat, collision_lon, collision_ts FROM located")
+
+SPEED_BAND_SQL = _with(
+    CLEANING_CTES,
+    """SELECT mmsi, ts, sog, CASE WHEN sog IS NULL THEN 'blue' WHEN sog <= 0.1 THEN 'darkblue' WHEN sog <= 1 THEN 'red'
+           WHEN sog <= 5 THEN 'orange' WHEN sog <= 12 THEN 'yellow' ELSE 'green' END AS band FROM cleaned""",
+)
+
+TRAFFIC_DENSITY_GRID_SQL = _with(
+    DETECTION_CTES,
+    """SELECT CAST(ts AS DATE) AS day, CAST(floor(lat / 0.1) AS INTEGER) AS grid_lat, CAST(floor(lon / 0.1) AS INTEGER) AS grid_lon,
+           count(*) AS n_fixes, count(DISTINCT mmsi) AS n_vessels FROM moving GROUP BY ALL""",
+)
+
+VESSEL_DAILY_STATS_SQL = _with(
+    CLEANING_CTES,
+    f""", d AS (
+      SELECT *, CAST(ts AS DATE) AS day,
+             lag(ts) OVER w AS q_ts, lag(lat) OVER w AS q_lat, lag(lon) OVER w AS q_lon
+      FROM cleaned WINDOW w AS (PARTITION BY mmsi, CAST(ts AS DATE) ORDER BY {_TRACK_ORDER})
+    )
+    SELECT mmsi, day, count(*) AS n_fixes,
+           sum(coalesce({_haversine('q_lat', 'q_lon', 'lat', 'lon')}, 0.0)) AS distance_km,
+           avg(sog) AS mean_sog, max(sog) AS max_sog, max(CAST(epoch(ts) - epoch(q_ts) AS BIGINT)) AS max_gap_s,
+           min(ts) AS first_ts, max(ts) AS last_ts
+    FROM d GROUP BY mmsi, day""",
+).replace("cleaned AS (", "cleaned AS (", 1).replace(")\n, d AS", "),\nd AS")
+
+REPORTING_GAPS_SQL = _with(
+    CLEANING_CTES,
+    f""", g AS (
+      SELECT *, lag(ts) OVER w AS q_ts, lag(lat) OVER w AS q_lat, lag(lon) OVER w AS q_lon
+      FROM cleaned WINDOW w AS (PARTITION BY mmsi ORDER BY {_TRACK_ORDER})
+    )
+    SELECT mmsi, q_ts AS gap_start, ts AS gap_end, CAST(epoch(ts) - epoch(q_ts) AS BIGINT) AS gap_s,
+           q_lat AS start_lat, q_lon AS start_lon, lat AS end_lat, lon AS end_lon,
+           {_haversine('q_lat', 'q_lon', 'lat', 'lon')} AS gap_km
+    FROM g WHERE epoch(ts) - epoch(q_ts) > 600""",
+).replace(")\n, g AS", "),\ng AS")
+
+PORT_STAYS_SQL = _with(
+    CLEANING_CTES,
+    f""", s0 AS (
+      SELECT *, lag(ts) OVER w AS q_ts, lag(sog) OVER w AS q_sog
+      FROM cleaned WHERE sog IS NOT NULL WINDOW w AS (PARTITION BY mmsi ORDER BY {_TRACK_ORDER})
+    ),
+    s1 AS (
+      SELECT *, sog < 0.5 AS slow,
+             CASE WHEN sog < 0.5 AND NOT (q_ts IS NOT NULL AND q_sog < 0.5 AND epoch(ts) - epoch(q_ts) <= 3600) THEN 1 ELSE 0 END AS start
+      FROM s0
+    ),
+    s2 AS (SELECT *, sum(start) OVER (PARTITION BY mmsi ORDER BY {_TRACK_ORDER} ROWS UNBOUNDED PRECEDING) AS run FROM s1)
+    SELECT mmsi, min(ts) AS stay_start, max(ts) AS stay_end, CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_s,
+           count(*) AS n_fixes, avg(lat) AS mean_lat, avg(lon) AS mean_lon
+    FROM s2 WHERE slow GROUP BY mmsi, run HAVING epoch(max(ts)) - epoch(min(ts)) >= 1800""",
+).replace(")\n, s0 AS", "),\ns0 AS")
+
+DUPLICATE_REPORT_AUDIT_SQL = _with(
+    PARSED_CTE,
+    f"""SELECT mmsi, ts, count(*) AS n_rows, count(DISTINCT (lat, lon)) AS n_positions,
+           count(*) - count(DISTINCT ({_FIX_COLS})) AS n_exact_repeats
+    FROM parsed WHERE mmsi IS NOT NULL AND ts IS NOT NULL GROUP BY mmsi, ts HAVING count(*) > 1""",
+)
+
+NAME_HISTORY_SQL = _with(
+    CLEANING_CTES,
+    """SELECT mmsi, upper(trim(name)) AS name, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS n_fixes
+    FROM cleaned WHERE trim(name) <> '' GROUP BY mmsi, upper(trim(name))""",
+)
+
+CLEANING_STAGE_COUNTS_SQL = _with(
+    DETECTION_CTES,
+    """SELECT * FROM (VALUES (1, 'parsed', (SELECT count(*) FROM parsed)), (2, 'valid', (SELECT count(*) FROM valid)),
+        (3, 'in_period', (SELECT count(*) FROM in_period)), (4, 'in_box', (SELECT count(*) FROM in_box)),
+        (5, 'in_radius', (SELECT count(*) FROM in_radius)), (6, 'cleaned', (SELECT count(*) FROM cleaned)),
+        (7, 'not_service', (SELECT count(*) FROM not_service)), (8, 'moving', (SELECT count(*) FROM moving)),
+        (9, 'candidates', (SELECT count(*) FROM deduped)), (10, 'events', (SELECT count(*) FROM closest)))
+      AS t(stage_no, stage, n_rows)""",
+)
+
+ENCOUNTER_HOTSPOTS_SQL = _with(
+    DETECTION_CTES,
+    """SELECT CAST(floor(collision_lat / 0.1) AS INTEGER) AS grid_lat, CAST(floor(collision_lon / 0.1) AS INTEGER) AS grid_lon,
+           count(*) AS n_events, max(danger_score) AS max_score, min(dist_m) AS min_dist_m, avg(danger_score) AS mean_score
+    FROM located GROUP BY ALL""",
+)
+
+VESSEL_ENCOUNTER_SUMMARY_SQL = _with(
+    DETECTION_CTES,
+    """, sides AS (SELECT mmsi_a AS mmsi, danger_score, dist_m, collision_ts FROM located
+                   UNION ALL SELECT mmsi_b, danger_score, dist_m, collision_ts FROM located)
+    SELECT s.mmsi, count(*) AS n_events, max(danger_score) AS max_score, min(dist_m) AS min_dist_m,
+           min(collision_ts) AS first_event_ts, any_value(n.vessel_name) AS vessel_name
+    FROM sides s LEFT JOIN names n ON n.mmsi = s.mmsi GROUP BY s.mmsi""",
+).replace(")\n, sides AS", "),\nsides AS")
+
+SUSPECT_ID_EVENTS_SQL = _with(
+    DETECTION_CTES,
+    """, counts AS (SELECT mmsi, count(*) AS n FROM cleaned GROUP BY mmsi)
+    SELECT l.mmsi_a, l.mmsi_b, l.dist_m, l.danger_score, l.collision_ts,
+           coalesce(ca.n, 0) AS n_fixes_a, coalesce(cb.n, 0) AS n_fixes_b
+    FROM located l LEFT JOIN counts ca ON ca.mmsi = l.mmsi_a LEFT JOIN counts cb ON cb.mmsi = l.mmsi_b
+    WHERE coalesce(ca.n, 0) < 10 OR coalesce(cb.n, 0) < 10""",
+).replace(")\n, counts AS", "),\ncounts AS")
+
+ENCOUNTER_CONTACT_PERIODS_SQL = _with(
+    DETECTION_CTES,
+    """SELECT mmsi_a, mmsi_b, min(least(ts_a, ts_b)) AS first_contact, max(greatest(ts_a, ts_b)) AS last_contact,
+           CAST(epoch(max(greatest(ts_a, ts_b))) - epoch(min(least(ts_a, ts_b))) AS BIGINT) AS contact_s,
+           count(*) AS n_candidates, min(dist_m) AS min_dist_m
+    FROM deduped GROUP BY mmsi_a, mmsi_b""",
+)
+
+INCIDENT_EVENT_MATCH_SQL = _with(
+    DETECTION_CTES,
+    """SELECT i.incident_id, l.mmsi_a IS NOT NULL AS event_found, l.dist_m, l.danger_score,
+           CAST(epoch(l.collision_ts) - epoch(i.reported_ts) AS BIGINT) AS time_diff_s
+    FROM incident_labels i LEFT JOIN located l
+      ON i.mmsi_2 IS NOT NULL AND l.mmsi_a = least(i.mmsi_1, i.mmsi_2) AND l.mmsi_b = greatest(i.mmsi_1, i.mmsi_2)
+     AND abs(epoch(l.collision_ts) - epoch(i.reported_ts)) <= 3600""",
+)

@@ -83,7 +83,7 @@ def spark_rows(df):
         if isinstance(f.dataType, T.TimestampType):
             cols.append((F.unix_micros(F.col(f.name)) / 1000).cast("long").alias(f.name))
         elif isinstance(f.dataType, T.DateType):
-            cols.append(F.col(f.name).cast("string").alias(f.name))
+            cols.append((F.unix_date(F.col(f.name)).cast("long") * 86_400_000).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return [r.asDict() for r in df.select(*cols).collect()]
@@ -98,7 +98,7 @@ def duck_rows(con, sql: str):
             if isinstance(v, pd.Timestamp):
                 row[k] = v
             elif isinstance(v, (dt.date,)) and not isinstance(v, dt.datetime):
-                row[k] = v.isoformat()
+                row[k] = (v - dt.date(1970, 1, 1)).days * 86_400_000
             else:
                 row[k] = v
         out.append(row)
