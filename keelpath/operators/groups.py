@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None, checkpoint_every: int = 2) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Each round takes, for every node, the smallest label among itself and its neighbours
     (a grouped ``min`` that combines map-side), then jumps each label to its label's
     label, which roughly halves the distance to the component minimum.  Labels are always
     ids of the same component and only decrease, so the fixpoint is the component
-    minimum.  Lineage is cut with ``checkpoint()`` every few rounds; the session must name
-    a checkpoint directory.  Returns ``node, label``."""
+    minimum.  Rounds run until no label changes; ``max_rounds`` only guards against a
+    runaway job and raises rather than return labels that have not settled.  Lineage is
+    cut with ``checkpoint()`` every few rounds; the session must name a checkpoint
+    directory.  Returns ``node, label``."""
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
     # The edge list is read every round: compute it once and keep it out of the lineage.
     links = both.union(both.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
     labels = links.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
+        if max_rounds is not None and round_no > max_rounds:
+            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
         offers = links.join(labels.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "label")
         spread = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
