@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelpath.operators.encounters import distance_mm, event_order
+from keelpath.operators.groups import connected_components
 from keelpath.operators.proximity import proximity_pairs
 from keelpath.operators.ranking import global_row_number
 from keelpath.params import EARTH_RADIUS_KM, Area, Proximity
@@ -98,3 +99,40 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = proximity_pairs(df.repartition(1), Proximity(), Area()).select(distance_mm(F.col("dist_m"))).collect()
     many = proximity_pairs(df.repartition(7), Proximity(), Area()).select(distance_mm(F.col("dist_m"))).collect()
     assert sorted(one) == sorted(many)
+
+
+def _union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a == b:
+            continue
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in parent if any(x in e and e[0] != e[1] for e in edges)}
+
+
+def test_components_of_long_chains_and_random_graphs(spark):
+    rng = random.Random(7)
+    # A 200-node chain numbered against its order, so labels travel the whole chain,
+    # plus random sparse components, a self loop and a repeated edge.
+    chain = [(1000 + 2 * i, 1000 + 2 * (i + 1)) for i in range(200)][::-1]
+    scattered = [(rng.randrange(1, 300), rng.randrange(1, 300)) for _ in range(150)]
+    edges = chain + scattered + [(5000, 5000), (6000, 6001), (6001, 6000)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["node"]: r["label"] for r in connected_components(df).collect()}
+    assert got == _union_find(edges)
+
+
+def test_component_round_limit_raises_instead_of_stopping_early(spark):
+    chain = [(i + 1, i) for i in range(64)]
+    df = spark.createDataFrame(chain, "src long, dst long")
+    with pytest.raises(RuntimeError):
+        connected_components(df, max_rounds=1)
