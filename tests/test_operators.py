@@ -249,3 +249,22 @@ def test_min_fix_filter(spark):
     kept = min_fix_filter(quality.radius_filter(fixes(spark, many + few)), 10, chunk_s=3600)
     assert {r["mmsi"] for r in kept.collect()} == {1} and kept.count() == 10
 
+
+
+def test_watch_area_across_the_antimeridian(spark):
+    from keelpath.plans.areas import fixes_by_area
+
+    # Made-up vessels on both sides of 180 degrees, one far away, one just outside.
+    rows = [
+        fix(mmsi=1, lat=10.0, lon=179.95),
+        fix(mmsi=2, lat=10.0, lon=-179.95),
+        fix(mmsi=3, lat=10.0, lon=0.0),
+        fix(mmsi=4, lat=10.0, lon=-179.0),
+    ]
+    areas = spark.createDataFrame(
+        [(7, 10.0, 179.9, 20.0, T0 - dt.timedelta(days=1), None, 150.0, 30)],
+        "area_id int, center_lat double, center_lon double, radius_km double, valid_from timestamp, "
+        "valid_to timestamp, dist_tol_m double, time_tol_s int",
+    )
+    got = sorted((r["area_id"], r["mmsi"]) for r in fixes_by_area(fixes(spark, rows), areas).collect())
+    assert got == [(7, 1), (7, 2)]
