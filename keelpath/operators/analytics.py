@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelpath.functions.geo import haversine_km
 from keelpath.functions.times import utc_date
 from keelpath.operators.motion import seconds_between
-from keelpath.operators.tracks import PREV, with_neighbours, with_running_sum
+from keelpath.operators.tracks import PREV, TRACK_ORDER, with_neighbours, with_running_sum
 from keelpath.sources.reports import FIX_COLUMNS
 
 
@@ -114,7 +114,11 @@ def port_stays(
     slow = F.col("sog") < max_sog_kn
     continues = prev.isNotNull() & (prev["sog"] < max_sog_kn) & (seconds_between(prev["ts"], F.col("ts")) <= max_gap_s)
     flagged = steps.withColumns({"_slow": slow, "_start": (slow & ~continues).cast("long")}).drop(PREV)
-    runs = with_running_sum(flagged, F.col("_start"), "_run", chunk_s=chunk_s)
+    # Rows tied on the whole track order may be sorted differently by the two windows.
+    # Only the first of such tied rows can start a run, so putting starts first among
+    # ties makes the run ids independent of how ties were broken.
+    flagged = flagged.withColumn("_tie", F.lit(1) - F.col("_start"))
+    runs = with_running_sum(flagged, F.col("_start"), "_run", order=(*TRACK_ORDER, "_tie"), chunk_s=chunk_s)
     stays = (
         runs.filter(F.col("_slow"))
         .groupBy("mmsi", "_run")
