@@ -20,17 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelpath.llm.arrow import struct_udf, values
+from keelpath.llm.bloom import collect_filter, may_hold
 from keelpath.llm.words import Words, windows
 
-FILTER_BITS = 1 << 26
 HASHED = "id long, words binary, seeds array<long>"
 
 
-def probes(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit numbers in the filter for each window."""
-    return tuple(((seeds >> np.uint64(shift)) % np.uint64(FILTER_BITS)).astype(np.int64) for shift in (0, 32))
-
-
 def hashed_words(texts: DataFrame, min_words: int, seen: np.ndarray | None = None) -> DataFrame:
     """Rows (id, words, seeds) of texts (id, text): word hashes, and the distinct windows.
 
@@ -45,8 +40,7 @@ def hashed_words(texts: DataFrame, min_words: int, seen: np.ndarray | None = Non
                 words = Words((text or "").lower()).hashes()
                 seeds = windows(words, min_words)
                 if shared is not None:
-                    a, b = (shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 for at in probes(seeds))
-                    seeds = seeds[(a & b).astype(bool)]
+                    seeds = seeds[may_hold(shared.value, seeds)]
                 if len(seeds):
                     rows.append((key, words.tobytes(), np.unique(seeds).view(np.int64)))
             if rows:
@@ -56,19 +50,6 @@ def hashed_words(texts: DataFrame, min_words: int, seen: np.ndarray | None = Non
     return texts.mapInArrow(run, HASHED)
 
 
-def window_filter(items: DataFrame) -> np.ndarray:
-    """The Bloom filter of all items' windows, put together where the items are."""
-    probe = struct_udf("a array<long>, b array<long>", lambda seeds: probes(np.array(seeds, np.int64).view(np.uint64)))
-    bits = items.select(probe("seeds").alias("p")).select(F.explode(F.concat("p.a", "p.b")).alias("bit"))
-    cells = bits.groupBy((F.col("bit") / 8).cast("long").alias("at")).agg(
-        F.expr("bit_or(1 << cast(bit % 8 AS int))").alias("bits")
-    )
-    found = cells.toPandas()
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    out[found["at"]] = found["bits"]
-    return out
-
-
 def tiles(item: np.ndarray, text: np.ndarray, min_words: int) -> list[int]:
     """Lengths of the tiles between two arrays of word hashes, longest first."""
     own, other = windows(item, min_words), windows(text, min_words)
@@ -108,8 +89,8 @@ def contaminated(
     one id and text count once.
     """
     items = hashed_words(benchmark.select(F.col("item_id").cast("long").alias("id"), "text"), min_words).distinct()
-    found = hashed_words(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), min_words, window_filter(items))
-    found = found.distinct()
+    seen = collect_filter(items.select(F.explode("seeds").alias("key")))
+    found = hashed_words(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), min_words, seen).distinct()
 
     seeds = lambda rows, name: rows.select(F.col("id").alias(name), F.explode("seeds").alias("seed"))
     enough = F.ceil(min_coverage * F.length("words") / 8 / min_words)

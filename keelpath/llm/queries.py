@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keelpath.llm.contamination import contaminated
 from keelpath.llm.language import identify_languages
 from keelpath.llm.packing import pack_documents
+from keelpath.llm.pages import extract_pages
+from keelpath.llm.privacy import find_personal_data, span_digest
 from keelpath.llm.quality import document_quality
 from keelpath.llm.warc import archive_round_trip
 
@@ -28,11 +30,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data and the terms that reveal it."""
+    return span_digest(find_personal_data(spark, table(spark, folder, "documents")))
+
+
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether to keep it."""
     return document_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return extract_pages(table(spark, folder, "pages"))
+
+
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What a WARC archive of the crawled pages holds, read back from its headers."""
     return archive_round_trip(spark, table(spark, folder, "pages"))
