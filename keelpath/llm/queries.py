@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelpath.llm.contamination import contaminated
 from keelpath.llm.language import identify_languages
+from keelpath.llm.near_duplicates import similar_documents
 from keelpath.llm.packing import pack_documents
 from keelpath.llm.pages import extract_pages
 from keelpath.llm.privacy import find_personal_data, span_digest
@@ -50,6 +51,11 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive_round_trip(spark, table(spark, folder, "pages"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, named after its smallest id."""
+    return similar_documents(spark, table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of documents and benchmark items that the documents hold."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
