@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from keelpath.llm.arrow import values
+from keelpath.llm.bloom import collect_filter, may_hold
 from keelpath.llm.words import Words, windows
 from keelpath.operators.groups import connected_components
 from keelpath.sources.workspace import scratch_path
@@ -94,7 +95,7 @@ def shared_shingles(docs: DataFrame, partitions: int) -> DataFrame:
             for bucket, owners, n, shared, part in zip(*map(values, batch.columns)):
                 who, n = np.frombuffer(owners, np.int64), np.frombuffer(n, np.int64)
                 if part is None:
-                    yield counted(who, n, np.frombuffer(shared, np.int64))
+                    yield homeward(who, n, np.frombuffer(shared, np.int64))
                     continue
                 ids.append(who)
                 counts.append(n)
@@ -106,31 +107,54 @@ def shared_shingles(docs: DataFrame, partitions: int) -> DataFrame:
             twice = order[np.r_[False, same] | np.r_[same, False]]
             n = np.bincount(np.repeat(np.arange(len(ids)), counts)[twice], minlength=len(ids))
             found = (n > 0) & (ids != np.iinfo(np.int64).min)
-            yield counted(ids[found], np.zeros(found.sum(), np.int64), n[found])
+            yield homeward(ids[found], np.zeros(found.sum(), np.int64), n[found])
+
+    def homeward(*columns: np.ndarray) -> pa.RecordBatch:
+        home = columns[0] % partitions
+        order = np.argsort(home, kind="stable")
+        starts = np.flatnonzero(np.diff(home[order], prepend=-1))
+        packed = [[part.tobytes() for part in np.split(x[order], starts[1:])][: len(starts)] for x in columns]
+        kinds = (pa.int32(), *[pa.binary()] * 3)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x, k) for x, k in zip((home[order][starts], *packed), kinds)], ["home", "owners", "sizes", "shared"]
+        )
 
-    def counted(ids: np.ndarray, sizes: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(shared)], ["doc_id", "n", "shared"])
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[np.frombuffer(x, np.int64) for x in row[1:]] for batch in batches for row in zip(*map(values, batch.columns))]
+        if parts:
+            ids, sizes, shared = map(np.concatenate, zip(*parts))
+            ids, which = np.unique(ids, return_inverse=True)
+            sums = [np.bincount(which, x).astype(np.int64) for x in (sizes, shared)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, *sums)], ["doc_id", "n_shingles", "shared"])
 
     return (
         docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
         .mapInArrow(send, PACKED)
         .repartition(partitions, "bucket")
-        .mapInArrow(meet, "doc_id long, n long, shared long")
-        .groupBy("doc_id").agg(F.sum("n").alias("n_shingles"), F.sum("shared").alias("shared"))
+        .mapInArrow(meet, "home int, owners binary, sizes binary, shared binary")
+        .repartition(partitions, "home")
+        .mapInArrow(total, "doc_id long, n_shingles long, shared long")
     )
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, same, shingles): documents with equal ``same`` have equal sets."""
+def shingle_sets(docs: DataFrame, likely: DataFrame) -> DataFrame:
+    """(doc_id, same, shingles) of at least the documents ``likely`` (doc_id).
+
+    Documents with equal ``same`` have equal sets.  A Bloom filter picks the documents where
+    they are read, so no text is moved; the few that slip through do no harm.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(collect_filter(likely.select(F.xxhash64("doc_id").alias("key"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text).view(np.int64) for text in values(batch["text"])]
+            picked = batch.filter(pa.array(may_hold(shared.value, batch["key"].to_numpy().view(np.uint64))))
+            sets = [shingles(text).view(np.int64) for text in values(picked["text"])]
             same = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
-            columns = [batch["doc_id"], pa.array(same, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
+            columns = [picked["doc_id"], pa.array(same, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, same long, shingles array<long>")
+    keyed = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    return keyed.withColumn("key", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, same long, shingles array<long>")
 
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
@@ -248,8 +272,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
     shared_shingles(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     likely = counts.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles")))
-    shingle_sets(docs.join(likely.select("doc_id"), "doc_id", "left_semi")).write.parquet(f"{path}/sets")
-    every = spark.read.parquet(f"{path}/sets")
+    shingle_sets(docs, likely).write.parquet(f"{path}/sets")
+    every = spark.read.parquet(f"{path}/sets").where(F.size("shingles") > 0)
     classes = every.groupBy("same").agg(F.min("doc_id").alias("first"))
     sets = every.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "shingles")
 
