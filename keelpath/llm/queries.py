@@ -14,6 +14,7 @@ from keelpath.llm.packing import pack_documents
 from keelpath.llm.pages import extract_pages
 from keelpath.llm.privacy import find_personal_data, span_digest
 from keelpath.llm.quality import document_quality
+from keelpath.llm.repeats import remove_repeats
 from keelpath.llm.warc import archive_round_trip
 
 
@@ -36,6 +37,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return span_digest(find_personal_data(spark, table(spark, folder, "documents")))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that stand elsewhere too."""
+    return remove_repeats(spark, table(spark, folder, "documents"))
+
+
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether to keep it."""
     return document_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
