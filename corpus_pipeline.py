@@ -6,9 +6,12 @@ Each stage takes what its predecessor kept, and its result is stored before the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelpath.llm.contamination import drop_contaminated
+from keelpath.llm.near_duplicates import keep_one_of_each
 from keelpath.llm.packing import pack_documents
+from keelpath.llm.privacy import sanitise
 from keelpath.llm.quality import keep_good
 from keelpath.llm.queries import table, vocabulary
 from keelpath.sources.workspace import scratch_path
@@ -19,11 +22,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return keep_good(docs, table(spark, sf_dir, "labels"))
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_one_of_each(spark, docs)
+
+
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take personal data and terms that reveal it out of the texts; ``n_chars`` follows."""
+    clean = sanitise(spark, docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place what is left in training sequences of 4096 tokens."""
     return pack_documents(spark, docs, vocabulary())
@@ -31,7 +45,9 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
     ("benchmark decontamination", benchmark_decontamination),
+    ("personal data", personal_data),
     ("sequence packing", sequence_packing),
 ]
 
