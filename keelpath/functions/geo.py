@@ -54,19 +54,3 @@ def box_bounds(area: Area, km_per_degree: float = KM_PER_DEGREE_BOX) -> tuple[fl
         area.center_lon - dlon,
         area.center_lon + dlon,
     )
-
-
-def cap_half_height_deg(dist_km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
-    """Largest latitude difference, in degrees, of two points ``dist_km`` apart."""
-    return math.degrees(dist_km / radius_km)
-
-
-def cap_half_width_deg(lat: Column, dist_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Largest longitude difference, in degrees, from a point at ``lat`` to any point
-    within ``dist_km`` of it: ``asin(sin(d / r) / cos(lat))``.
-
-    NULL when the cap reaches a pole, where every longitude is within reach.
-    """
-    s = math.sin(dist_km / radius_km)
-    ratio = F.lit(s) / F.cos(F.radians(lat))
-    return F.when((ratio >= 0) & (ratio < 1.0), F.degrees(F.asin(ratio)))

@@ -12,11 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.  Decimal commas, blanks and words do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A decimal integer, leading zeros allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _only(text: Column, allowed: str) -> Column:

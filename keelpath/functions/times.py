@@ -22,11 +22,6 @@ def parse_utc(text: Column, pattern: str = REPORT_TIME_PATTERN) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
-def epoch_s(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 UTC."""
-    return F.unix_seconds(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -51,17 +51,17 @@ def traffic_density_grid(moving: DataFrame, cell_deg: float = 0.1) -> DataFrame:
     )
 
 
-def approx_vessels_per_cell(moving: DataFrame, cell_deg: float = 0.1, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day and grid cell, a HyperLogLog++ estimate of the distinct vessels.
+def approx_vessels_per_cell(moving: DataFrame, cell_deg: float = 0.1, log_size: int = 14) -> DataFrame:
+    """Per UTC day and grid cell, a HyperLogLog sketch's estimate of the distinct vessels.
 
-    Each task keeps one fixed-size sketch per cell, so memory does not grow with the
-    number of vessels; ``rsd`` is the relative standard deviation of the estimate."""
+    Each task keeps one sketch of at most ``2**log_size`` entries per cell, so memory does
+    not grow with the number of vessels; small counts are exact."""
     return (
         moving.withColumns(
             {"day": utc_date(F.col("ts")), "grid_lat": grid_cell(F.col("lat"), cell_deg), "grid_lon": grid_cell(F.col("lon"), cell_deg)}
         )
         .groupBy("day", "grid_lat", "grid_lon")
-        .agg(F.approx_count_distinct("mmsi", rsd).cast("double").alias("n_vessels_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mmsi", log_size)).cast("double").alias("n_vessels_est"))
     )
 
 

@@ -145,12 +145,12 @@ def label_events(top: DataFrame, names: DataFrame) -> DataFrame:
 
     ``top`` is a top-N list, so its ids bound the names that are looked up."""
     ids = top.select(F.col("mmsi_a").alias("mmsi")).union(top.select(F.col("mmsi_b").alias("mmsi"))).distinct()
-    wanted = names.join(F.broadcast(ids), "mmsi", "left_semi")
+    wanted = names.join(ids, "mmsi", "left_semi")
     na = wanted.select(F.col("mmsi").alias("mmsi_a"), F.col("vessel_name").alias("name_a"))
     nb = wanted.select(F.col("mmsi").alias("mmsi_b"), F.col("vessel_name").alias("name_b"))
     return (
-        top.join(F.broadcast(na), "mmsi_a", "left")
-        .join(F.broadcast(nb), "mmsi_b", "left")
+        top.join(na, "mmsi_a", "left")
+        .join(nb, "mmsi_b", "left")
         .withColumn("name_a", F.coalesce(F.col("name_a"), F.lit(UNKNOWN_NAME)))
         .withColumn("name_b", F.coalesce(F.col("name_b"), F.lit(UNKNOWN_NAME)))
     )

@@ -25,8 +25,7 @@ def event_trajectories(events: DataFrame, fixes: DataFrame, report: Report = Rep
     """For each event (``rank``, ``mmsi_a``, ``mmsi_b``, ``collision_ts``), every fix of
     either vessel within ``half_window_s`` of the event time, both ends inclusive.
 
-    ``events`` is a top-N list, bounded in size, so it is broadcast and each fix is
-    matched by id with a time-range residual in one pass over the fixes."""
+    Fixes are matched by id, with the time range as a further condition of the join."""
     half = F.expr(f"INTERVAL {int(report.half_window_s)} SECONDS")
     sides = events.select(
         "rank",
@@ -36,7 +35,7 @@ def event_trajectories(events: DataFrame, fixes: DataFrame, report: Report = Rep
     )
     f = fixes.select("mmsi", "ts", "lat", "lon", "sog", "cog")
     cond = (f["mmsi"] == sides["_mmsi"]) & f["ts"].between(sides["_lo"], sides["_hi"])
-    return f.join(F.broadcast(sides), cond, "inner").select("rank", "mmsi", "ts", "lat", "lon", "sog", "cog")
+    return f.join(sides, cond, "inner").select("rank", "mmsi", "ts", "lat", "lon", "sog", "cog")
 
 
 def track_paths(slices: DataFrame, names: DataFrame) -> DataFrame:
@@ -46,9 +45,9 @@ def track_paths(slices: DataFrame, names: DataFrame) -> DataFrame:
     paths = slices.groupBy("rank", "mmsi").agg(F.sort_array(F.collect_list(point)).alias("points"))
     first = F.element_at(F.col("points"), 1)
     ids = slices.select("mmsi").distinct()
-    wanted = names.join(F.broadcast(ids), "mmsi", "left_semi")
+    wanted = names.join(ids, "mmsi", "left_semi")
     return (
-        paths.join(F.broadcast(wanted), "mmsi", "left")
+        paths.join(wanted, "mmsi", "left")
         .select(
             "rank",
             "mmsi",

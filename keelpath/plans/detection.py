@@ -49,10 +49,6 @@ class DetectionStages:
     candidates: DataFrame
 
 
-def moving_fixes(cleaned: DataFrame, params: JobParams = JobParams()) -> DataFrame:
-    return quality.moving_filter(quality.service_vessel_filter(cleaned, params.motion), params.motion)
-
-
 def detection_stages(cleaned: DataFrame, params: JobParams = JobParams()) -> DetectionStages:
     not_service = quality.service_vessel_filter(cleaned, params.motion)
     moving = quality.moving_filter(not_service, params.motion)
@@ -61,11 +57,6 @@ def detection_stages(cleaned: DataFrame, params: JobParams = JobParams()) -> Det
     return DetectionStages(not_service, moving, featured, candidates)
 
 
-def candidate_table(cleaned: DataFrame, params: JobParams = JobParams()) -> DataFrame:
-    """De-duplicated candidates of the cleaned fixes."""
-    return dedupe_candidates(detection_stages(cleaned, params).candidates)
-
-
 def events_from_candidates(candidates: DataFrame, params: JobParams = JobParams()) -> DataFrame:
     """Closest approach per pair, scored and placed (not yet ranked)."""
     return with_event_location(with_danger_score(closest_approach(candidates), params.scoring))

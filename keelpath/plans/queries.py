@@ -395,8 +395,9 @@ def materialize_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     from keelpath.functions.times import utc_date
 
     path = scratch_path(spark, "cleaned-fixes")
-    clean_fixes(spark, data_dir).withColumn("day", utc_date(F.col("ts"))).write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path)
+    cleaned = clean_fixes(spark, data_dir).withColumn("day", utc_date(F.col("ts")))
+    cleaned.write.partitionBy("day").parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path)
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:

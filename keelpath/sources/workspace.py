@@ -1,12 +1,14 @@
 """Shared working space for tables a job writes along the way.
 
 The cluster names a shared folder in ``spark.checkpoint.dir``; intermediate tables and
-checkpoints go below it, never into a machine-local temporary folder.  Only when the
-session names none (a local run or a test) is a fresh folder made and registered.
+checkpoints go below it.  Only a session that runs on one machine may leave it unset; it
+gets a fresh temporary folder.  On a cluster executors could not share that, so the setting
+is required there.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="keelpath-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
