@@ -14,9 +14,10 @@ part once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelpath.llm.arrow import values
+from keelpath.llm.bloom import collect_filter, may_hold
 from keelpath.llm.words import mix
 from keelpath.sources.workspace import scratch_path
 
@@ -83,12 +85,16 @@ def repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def filter_bits(keys: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """A name's two bits in its bucket's part of the filter, of ``part`` bits."""
-    return tuple(((keys >> np.uint64(s)) % np.uint64(part)).astype(np.int64) for s in (0, 13))
+    """Two bits for the low half of a name in its bucket's part of the filter, of ``part`` bits."""
+    spread = mix(keys & np.uint64(0xFFFFFFFF))
+    return tuple(((spread >> np.uint64(s)) % np.uint64(part)).astype(np.int64) for s in (0, 32))
 
 
 def repeated_names(texts: DataFrame, length: int, buckets: int, partitions: int) -> np.ndarray:
-    """A filter (buckets x bytes, 32 MB in all) of the sampled names that occur twice."""
+    """A filter (buckets x bytes, 32 MB in all) of the sampled names that occur twice.
+
+    Half a name travels: within its bucket that is enough for a filter, which may let more pass.
+    """
     part = FILTER_BITS // buckets // 8 * 8
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +114,16 @@ def repeated_names(texts: DataFrame, length: int, buckets: int, partitions: int)
         keys = np.repeat(keys, np.minimum(times, 2))  # twice says it all
         order, bucket = by_bucket(keys, buckets)
         ends = runs(bucket[order])
-        parts = [keys[order[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
+        parts = [keys[order[a:b]].astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:])]
         return pa.RecordBatch.from_arrays([pa.array(bucket[order[ends[:-1]]]), pa.array(parts, pa.binary())], ["bucket", "keys"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: dict[int, list] = {}
         for batch in batches:
             for bucket, keys in zip(values(batch["bucket"]), values(batch["keys"])):
-                met.setdefault(bucket, []).append(np.frombuffer(keys, np.uint64))
+                met.setdefault(bucket, []).append(np.frombuffer(keys, np.uint32))
         for bucket, keys in met.items():
-            keys = np.concatenate(keys)
+            keys = np.concatenate(keys).astype(np.uint64)
             bits = np.zeros(part, bool)
             for at in filter_bits(keys[repeated(keys)], part):
                 bits[at] = True
@@ -157,6 +163,30 @@ def cut(text: bytes, starts: np.ndarray, width: int) -> tuple[int, int, str]:
     return int(gone.sum()), spans, sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()
 
 
+def later_copies(digests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test, by hashed id, for copies that need not take part as an equal text does.
+
+    One Bloom filter holds these copies, and a second all other documents that the first
+    takes for one.  So no other document is ever left out, and no text moves for the test.
+    """
+    share = digests.sparkSession.sparkContext.broadcast
+    copy = F.col("copied") & (F.col("doc_id") != F.col("first"))
+    ids = digests.select(F.xxhash64("doc_id").alias("key"), F.coalesce(copy, F.lit(False)).alias("copy"))
+    copies = share(collect_filter(ids.where("copy")))
+
+    def mistaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(copies.value, batch["key"].to_numpy().view(np.uint64))))
+
+    others = share(collect_filter(ids.where("not copy").select("key").mapInArrow(mistaken, "key long")))
+
+    def test(keys: np.ndarray) -> np.ndarray:
+        keys = keys.view(np.uint64)
+        return may_hold(copies.value, keys) & ~may_hold(others.value, keys)
+
+    return test
+
+
 def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> DataFrame:
     """Per document (doc_id, text) what is left without repeated strings of ``width`` bytes.
 
@@ -178,12 +208,18 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
 
     known = spark.sparkContext.broadcast(repeated_names(docs, width - PERIOD + 1, buckets, partitions))
 
+    spared = later_copies(digests)
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([len(candidates(t, width, known.value)) > 0 for t in values(batch["text"])], pa.bool_()))
-
-    later = digests.where("copied and doc_id <> first").select("doc_id")
-    docs.mapInArrow(pick, "doc_id long, text binary").join(later, "doc_id", "left_anti").write.parquet(f"{path}/texts")
+            batch = batch.filter(pa.array(~spared(batch["key"].to_numpy())))
+            hit = [len(candidates(text, width, known.value)) > 0 for text in values(batch["text"])]
+            kept = batch.filter(pa.array(hit, pa.bool_()))
+            small = pa.array([compress(text, 1) for text in values(kept["text"])], pa.binary())
+            yield pa.RecordBatch.from_arrays([kept["doc_id"], small], ["doc_id", "text"])
+
+    keyed_docs = docs.withColumn("key", F.xxhash64("doc_id"))
+    keyed_docs.mapInArrow(pick, "doc_id long, text binary").write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
 
     def keyed(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +233,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
         held, n = [], 0
         for batch in batches:
             for doc_id, text in zip(values(batch["doc_id"]), values(batch["text"])):
-                _, keys, bucket, ends = keyed(text)
+                _, keys, bucket, ends = keyed(decompress(text))
                 held.append((np.full(len(ends) - 1, doc_id), bucket[ends[:-1]], np.diff(ends), keys))
                 n += len(keys)
                 if n > PACKED_NAMES:
@@ -250,7 +286,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
             for doc_id, part in zip(np.frombuffer(row.owners, np.int64).tolist(), np.split(bits, np.cumsum(counts)[:-1])):
                 flags.setdefault(doc_id, []).append(part)
         rows = []
-        for doc_id, text in zip(texts["doc_id"], texts["text"]):
+        for doc_id, text in zip(texts["doc_id"], map(decompress, texts["text"])):
             at = keyed(text)[0]
             rows.append((doc_id, *cut(text, at[np.concatenate(flags[doc_id])], width)))
         return pd.DataFrame(rows, columns=["doc_id", "removed", "spans", "kept"])
