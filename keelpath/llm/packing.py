@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelpath.llm.arrow import values
-from keelpath.llm.tokens import WordTokenizer
+from keelpath.llm.tokens import worker_tokenizer
 from keelpath.sources.workspace import scratch_path
 
 END_OF_DOCUMENT = (1).to_bytes(4, "little")
@@ -62,7 +62,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(shared.value)
+        encode = worker_tokenizer(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(values(batch["doc_id"]), values(batch["text"])):

@@ -2,13 +2,14 @@
 
 The vocabulary splits texts at white space and between letters and punctuation, and encodes
 each part on its own.  So equal words have equal ids, and most words of a corpus are old
-acquaintances: each task keeps the ids of the words it has met.
+acquaintances: each Python worker keeps the ids of the words it has met.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -42,3 +43,9 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(vocabulary: str) -> WordTokenizer:
+    """This process's tokenizer, which later tasks find with the words of earlier ones."""
+    return WordTokenizer(vocabulary)
