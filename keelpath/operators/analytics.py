@@ -140,12 +140,15 @@ def duplicate_report_audit(fixes: DataFrame) -> DataFrame:
     """Vessel-seconds held by more than one row: how many rows, how many distinct
     positions (NULL counted as a value) and how many exact repeats."""
     keyed = fixes.filter(F.col("mmsi").isNotNull() & F.col("ts").isNotNull())
+    copies = keyed.groupBy(*FIX_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        keyed.groupBy("mmsi", "ts")
+        copies.groupBy("mmsi", "ts", "lat", "lon")
+        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_different"))
+        .groupBy("mmsi", "ts")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct(F.struct("lat", "lon")).alias("n_positions"),
-            F.countDistinct(F.struct(*FIX_COLUMNS)).alias("_n_distinct"),
+            F.sum("_rows").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_positions"),
+            F.sum("_different").alias("_n_distinct"),
         )
         .filter(F.col("n_rows") > 1)
         .select("mmsi", "ts", "n_rows", "n_positions", (F.col("n_rows") - F.col("_n_distinct")).alias("n_exact_repeats"))

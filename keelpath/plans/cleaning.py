@@ -15,21 +15,7 @@ from pyspark.sql import functions as F
 from keelpath.operators import quality
 from keelpath.operators.motion import gps_jump_filter
 from keelpath.params import JobParams
-
-CLEANED_COLUMNS: tuple[str, ...] = (
-    "mobile_type",
-    "mmsi",
-    "lat",
-    "lon",
-    "nav_status",
-    "sog",
-    "cog",
-    "heading",
-    "name",
-    "ship_type",
-    "ts",
-    "dist_center_km",
-)
+from keelpath.sources.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -54,10 +40,11 @@ def cleaning_stages(fixes: DataFrame, params: JobParams = JobParams()) -> Cleani
 
 
 def clean_fixes(fixes: DataFrame, params: JobParams = JobParams()) -> DataFrame:
-    """The cleaned fix table: the fix columns plus ``dist_center_km``."""
-    cleaned = cleaning_stages(fixes, params).cleaned
-    extra = [c for c in cleaned.columns if c not in CLEANED_COLUMNS]
-    return cleaned.select(*CLEANED_COLUMNS, *extra)
+    """The cleaned fix table: the fix columns plus ``dist_center_km``.
+
+    The fixes inside the area are stored before jump removal, which reads them twice."""
+    in_area = stored(cleaning_stages(fixes, params).in_radius, "in-area")
+    return gps_jump_filter(in_area, params.cleaning, params.track_chunk_s)
 
 
 def min_fix_filter(cleaned: DataFrame, min_fixes: int = 10, chunk_s: int = 3600) -> DataFrame:

@@ -8,7 +8,7 @@ order: each stage works on the output of the stage before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelpath.functions.geo import haversine_km
@@ -49,12 +49,15 @@ from keelpath.plans.cleaning import cleaning_stages, min_fix_filter as _min_fix_
 from keelpath.plans.detection import EVENT_COLUMNS, detection_stages, events_from_candidates
 from keelpath.plans.report import collision_report as _collision_report
 from keelpath.plans.report import collision_trajectories as _collision_trajectories
-from keelpath.plans.run import run_collision_job
+from keelpath.plans.run import run_collision_job, write_report
 from keelpath.sources.reports import FIX_COLUMNS, parse_fields as _parse_fields, select_fields as _select_fields
-from keelpath.sources.workspace import scratch_path
+from keelpath.sources.workspace import scratch_path, stored
 
 P = JobParams()
 
+# What tracks and encounters need of a fix; the other fields are not read for them.
+TRACK_FIELDS = ("mobile_type", "mmsi", "lat", "lon", "sog", "cog", "name", "ts")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -71,8 +74,8 @@ def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select_fields(reports(spark, data_dir))
 
 
-def parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parse_fields(select_fields(spark, data_dir)).select(*FIX_COLUMNS)
+def parse_fields(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = FIX_COLUMNS) -> DataFrame:
+    return _parse_fields(select_fields(spark, data_dir), fields)
 
 
 # Cleaning ------------------------------------------------------------------------------
@@ -103,32 +106,38 @@ def haversine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("feed_offset", haversine_km("lat", "lon", P.area.center_lat, P.area.center_lon).alias("dist_km"))
 
 
-def in_area_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, in-class, in-period fixes inside the circle: the input of jump removal."""
-    return cleaning_stages(parse_fields(spark, data_dir), P).in_radius
+def in_area_fixes(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = FIX_COLUMNS) -> DataFrame:
+    """Valid, in-class, in-period fixes inside the circle: the input of jump removal,
+    which reads them twice."""
+    return stored(cleaning_stages(parse_fields(spark, data_dir, fields), P).in_radius, "in-area")
 
 
 def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _implied_speed(in_area_fixes(spark, data_dir), P.track_chunk_s)
+    return _implied_speed(in_area_fixes(spark, data_dir, TRACK_FIELDS), P.track_chunk_s)
 
 
 def gps_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gps_jump_filter(in_area_fixes(spark, data_dir), P.cleaning, P.track_chunk_s)
 
 
-def clean_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean_fixes(parse_fields(spark, data_dir), P)
+def clean_fixes(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = FIX_COLUMNS) -> DataFrame:
+    """The cleaned fixes, computed and stored once: detection, names and trajectories all
+    read the stored table."""
+    return stored(_clean_fixes(parse_fields(spark, data_dir, fields), P), "cleaned")
+
+
+def cleaned_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``clean_fixes`` with only the fields that tracks and encounters need."""
+    return clean_fixes(spark, data_dir, TRACK_FIELDS)
 
 
-def stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned fixes computed once and checkpointed, for queries that read them for
-    detection and again for names or trajectories."""
-    scratch_path(spark, "cleaned")
-    return clean_fixes(spark, data_dir).checkpoint(eager=True)
+def moving_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``moving_filter`` with only the fields that tracks and encounters need."""
+    return detection_stages(cleaned_tracks(spark, data_dir), P).moving
 
 
 def cleaned_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_fixes(spark, data_dir).agg(F.count(F.lit(1)).alias("n_cleaned"))
+    return cleaned_tracks(spark, data_dir).agg(F.count(F.lit(1)).alias("n_cleaned"))
 
 
 def min_fix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,27 +156,27 @@ def moving_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _speed_change(moving_filter(spark, data_dir), P.track_chunk_s)
+    return _speed_change(moving_tracks(spark, data_dir), P.track_chunk_s)
 
 
 def course_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _course_change(moving_filter(spark, data_dir), P.track_chunk_s)
+    return _course_change(moving_tracks(spark, data_dir), P.track_chunk_s)
 
 
 def report_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report_interval(moving_filter(spark, data_dir), P.track_chunk_s)
+    return _report_interval(moving_tracks(spark, data_dir), P.track_chunk_s)
 
 
 def last_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _last_signal(moving_filter(spark, data_dir), P.track_chunk_s)
+    return _last_signal(moving_tracks(spark, data_dir), P.track_chunk_s)
 
 
 def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolve_names(clean_fixes(spark, data_dir))
+    return _resolve_names(cleaned_tracks(spark, data_dir))
 
 
 def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _name_history(clean_fixes(spark, data_dir))
+    return _name_history(cleaned_tracks(spark, data_dir))
 
 
 # Proximity -----------------------------------------------------------------------------
@@ -182,7 +191,7 @@ def neighbour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featured_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_motion_features(moving_filter(spark, data_dir), P.track_chunk_s)
+    return with_motion_features(moving_tracks(spark, data_dir), P.track_chunk_s)
 
 
 def proximity_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,10 +241,18 @@ def event_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest approach per pair, scored and placed, unranked."""
-    cleaned = clean_fixes(spark, data_dir)
+    return events_of(cleaned_tracks(spark, data_dir))
+
+
+def events_of(cleaned: DataFrame) -> DataFrame:
     return events_from_candidates(detection_stages(cleaned, P).candidates, P)
 
 
+def top_of_run(cleaned: DataFrame, n: int = P.report.top_n) -> DataFrame:
+    """The ``n`` most dangerous events, stored: labels and tracks look them up repeatedly."""
+    return stored(top_events(events_of(cleaned), n), "top-events")
+
+
 def rank_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_events(located_events(spark, data_dir)).select(*RANKED_COLUMNS)
 
@@ -245,39 +262,41 @@ def top_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    top = top_events(events_from_candidates(detection_stages(cleaned, P).candidates, P), P.report.top_n)
-    return label_events(top.select(*RANKED_COLUMNS), _resolve_names(cleaned)).select(*RANKED_COLUMNS, "name_a", "name_b")
+    cleaned = cleaned_tracks(spark, data_dir)
+    top = top_of_run(cleaned).select(*RANKED_COLUMNS)
+    return label_events(top, _resolve_names(cleaned)).select(*RANKED_COLUMNS, "name_a", "name_b")
 
 
 def event_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    top = top_events(events_from_candidates(detection_stages(cleaned, P).candidates, P), P.report.top_n)
-    return _event_trajectories(top, cleaned, P.report)
+    cleaned = cleaned_tracks(spark, data_dir)
+    return _event_trajectories(top_of_run(cleaned), cleaned, P.report)
 
 
 def track_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    top = top_events(events_from_candidates(detection_stages(cleaned, P).candidates, P), P.report.top_n)
-    return _track_paths(_event_trajectories(top, cleaned, P.report), _resolve_names(cleaned))
+    cleaned = cleaned_tracks(spark, data_dir)
+    return _track_paths(_event_trajectories(top_of_run(cleaned), cleaned, P.report), _resolve_names(cleaned))
 
 
 def speed_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_fixes(spark, data_dir).select("mmsi", "ts", "sog", _speed_band(F.col("sog")).alias("band"))
+    return cleaned_tracks(spark, data_dir).select("mmsi", "ts", "sog", _speed_band(F.col("sog")).alias("band"))
 
 
 def detect_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_events(located_events(spark, data_dir)).select(*EVENT_COLUMNS)
+    """Every event with its rank, written as a table and read back."""
+    return stored(rank_events(located_events(spark, data_dir)).select(*EVENT_COLUMNS), "ranked-events")
 
 
 def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    return _collision_report(events_from_candidates(detection_stages(cleaned, P).candidates, P), cleaned, P)
+    """The report rows, written as a table and as text with the headline."""
+    cleaned = cleaned_tracks(spark, data_dir)
+    out = scratch_path(spark, "report")
+    return write_report(_collision_report(top_of_run(cleaned), cleaned, P), f"{out}/table", f"{out}/text")
 
 
 def collision_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    return _collision_trajectories(events_from_candidates(detection_stages(cleaned, P).candidates, P), cleaned, P)
+    """Both tracks around the top event, written as the map's table and read back."""
+    cleaned = cleaned_tracks(spark, data_dir)
+    return stored(_collision_trajectories(top_of_run(cleaned, 1), cleaned, P), "map-tracks").orderBy("mmsi", "ts")
 
 
 def collision_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,42 +311,44 @@ def collision_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows after each stage, counted in one pass per stage table and unioned."""
-    st = cleaning_stages(parse_fields(spark, data_dir), P)
-    ds = detection_stages(st.cleaned, P)
-    deduped = _dedupe_candidates(ds.candidates)
-    stages = [
-        ("parsed", st.parsed),
-        ("valid", st.valid),
-        ("in_period", st.in_period),
-        ("in_box", st.in_box),
-        ("in_radius", st.in_radius),
-        ("cleaned", st.cleaned),
-        ("not_service", ds.not_service),
-        ("moving", ds.moving),
-        ("candidates", deduped),
-        ("events", closest_approach(deduped)),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(i).cast("int").alias("stage_no"), F.lit(name).alias("stage"), "n_rows")
-        for i, (name, df) in enumerate(stages, start=1)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Rows after each stage.  The first five stages are counted while the fixes inside the
+    area are stored, so the reports are read once; the others start from stored tables."""
+    seen = {name: Observation(name) for name in ("parsed", "valid", "in_period", "in_box", "in_radius")}
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        return df.observe(seen[name], F.count(F.lit(1)).alias("n"))
+
+    valid = quality.mobile_class_filter(
+        quality.valid_positions(counted("parsed", parse_fields(spark, data_dir, TRACK_FIELDS))), P.cleaning
+    )
+    in_period = quality.time_range_filter(counted("valid", valid), P.period)
+    in_box = quality.bbox_filter(counted("in_period", in_period), P.area)
+    in_radius = quality.radius_filter(counted("in_box", in_box), P.area)
+    in_area = stored(counted("in_radius", in_radius), "in-area")
+    cleaned = stored(_gps_jump_filter(in_area, P.cleaning, P.track_chunk_s), "cleaned")
+    found = detection_stages(cleaned, P)
+    candidates = stored(_dedupe_candidates(found.candidates), "candidates")
+    counts = {name: seen[name].get["n"] for name in seen} | {
+        "cleaned": cleaned.count(),
+        "not_service": found.not_service.count(),
+        "moving": found.moving.count(),
+        "candidates": candidates.count(),
+        "events": closest_approach(candidates).count(),
+    }
+    rows = [(number, name, n) for number, (name, n) in enumerate(counts.items(), start=1)]
+    return spark.createDataFrame(rows, "stage_no int, stage string, n_rows bigint")
 
 
 def vessel_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.vessel_daily_stats(clean_fixes(spark, data_dir), P.track_chunk_s)
+    return analytics.vessel_daily_stats(cleaned_tracks(spark, data_dir), P.track_chunk_s)
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.traffic_density_grid(moving_filter(spark, data_dir))
+    return analytics.traffic_density_grid(moving_tracks(spark, data_dir))
 
 
 def approx_vessels_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_vessels_per_cell(moving_filter(spark, data_dir))
+    return analytics.approx_vessels_per_cell(moving_tracks(spark, data_dir))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,17 +360,17 @@ def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vessel_encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    events = events_from_candidates(detection_stages(cleaned, P).candidates, P)
+    cleaned = cleaned_tracks(spark, data_dir)
+    events = events_of(cleaned)
     return analytics.vessel_encounter_summary(events, _resolve_names(cleaned))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.reporting_gaps(clean_fixes(spark, data_dir), 600, P.track_chunk_s)
+    return analytics.reporting_gaps(cleaned_tracks(spark, data_dir), 600, P.track_chunk_s)
 
 
 def port_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.port_stays(clean_fixes(spark, data_dir), chunk_s=P.track_chunk_s)
+    return analytics.port_stays(cleaned_tracks(spark, data_dir), chunk_s=P.track_chunk_s)
 
 
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,8 +378,8 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_id_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = stored_cleaned(spark, data_dir)
-    events = events_from_candidates(detection_stages(cleaned, P).candidates, P)
+    cleaned = cleaned_tracks(spark, data_dir)
+    events = events_of(cleaned)
     return analytics.suspect_id_events(events, cleaned, P.cleaning.min_fixes)
 
 
@@ -367,8 +388,7 @@ def encounter_contact_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    scratch_path(spark, "groups")  # makes sure a checkpoint folder is registered
-    return _encounter_groups(located_events(spark, data_dir).select("mmsi_a", "mmsi_b"))
+    return _encounter_groups(stored(located_events(spark, data_dir).select("mmsi_a", "mmsi_b"), "event-pairs"))
 
 
 def incident_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +398,7 @@ def incident_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the collision model on matched incidents, store it below the checkpoint
     folder, and score every event."""
-    events = located_events(spark, data_dir).cache()
+    events = stored(located_events(spark, data_dir), "events")
     fitted = fit_collision_model(table(spark, data_dir, "incident_labels"), events)
     if fitted.model is not None:
         fitted.model.write().overwrite().save(scratch_path(spark, "collision-model"))
@@ -386,7 +406,7 @@ def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_area_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _multi_area_encounters(parse_fields(spark, data_dir), table(spark, data_dir, "watch_areas"), P)
+    return _multi_area_encounters(parse_fields(spark, data_dir, TRACK_FIELDS), table(spark, data_dir, "watch_areas"), P)
 
 
 def materialize_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

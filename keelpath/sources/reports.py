@@ -6,6 +6,8 @@ reads and ``parse_fields`` types them without ever raising: unparsable values be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,26 +137,18 @@ def select_fields(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return reports.select(*[F.col(src).alias(dst) for dst, src in SELECTED_FIELDS], *keep)
 
 
-def parse_fields(selected: DataFrame) -> DataFrame:
-    """Type the selected fields.
+def parse_fields(selected: DataFrame, fields: Sequence[str] = FIX_COLUMNS) -> DataFrame:
+    """Type the selected fields, or only those named in ``fields``; the others are not read.
 
     ``ts`` is the report time read as ``dd/MM/yyyy HH:mm:ss`` in UTC; ``mmsi`` a decimal
     integer; positions, speed and course finite decimals.  Anything else is NULL, never an
     error, and text fields are copied verbatim.  Extra input columns are passed through.
     """
     extra = [c for c in selected.columns if c not in {name for name, _ in SELECTED_FIELDS}]
+    parsed = {"mmsi": parse_long(F.col("mmsi")), "ts": parse_utc(F.col("ts_raw"))}
+    parsed |= {c: parse_double(F.col(c)) for c in ("lat", "lon", "sog", "cog")}
     typed = F.struct(
-        F.col("mobile_type"),
-        parse_long(F.col("mmsi")).alias("mmsi"),
-        parse_double(F.col("lat")).alias("lat"),
-        parse_double(F.col("lon")).alias("lon"),
-        F.col("nav_status"),
-        parse_double(F.col("sog")).alias("sog"),
-        parse_double(F.col("cog")).alias("cog"),
-        F.col("heading"),
-        F.col("name"),
-        F.col("ship_type"),
-        parse_utc(F.col("ts_raw")).alias("ts"),
+        *[parsed.get(c, F.col(c)).alias(c) for c in FIX_COLUMNS if c in fields],
         *[F.col(c) for c in extra],
     )
     # The typed row comes out of a one-element generator.  Filters on typed fields then

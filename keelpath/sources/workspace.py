@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the checkpoint directory for one run's ``purpose``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/keelpath/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint directory and read it back.
+
+    Steps that read a table more than once start from here: what made the table runs a
+    single time, and each reader scans only the columns and rows it needs."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

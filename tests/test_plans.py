@@ -8,7 +8,11 @@ import os
 import pytest
 
 from keelpath.operators import quality
+from keelpath.params import Period
 from keelpath.plans import queries as q
+from keelpath.plans.areas import area_events, fixes_by_area
+from keelpath.plans.cleaning import cleaning_stages
+from keelpath.plans.run import by_day, days_of
 from keelpath.sources.reports import typed_fixes, with_day
 
 
@@ -16,7 +20,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [q.detect_encounters, q.collision_report, q.multi_area_encounters, q.vessel_daily_stats, q.port_stays])
+def _area_events(spark, folder):
+    fixes = fixes_by_area(q.parse_fields(spark, folder), q.table(spark, folder, "watch_areas"))
+    return area_events(fixes)
+
+
+@pytest.mark.parametrize("query", [q.located_events, _area_events, q.vessel_daily_stats, q.port_stays])
 def test_no_nested_loops_or_python(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
@@ -38,3 +47,22 @@ def test_filters_reach_typed_scan(spark, sf0001, tmp_path):
 def test_top_list_is_bounded(spark, sf0001):
     plan = _plan(q.top_events_table(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_reports_are_read_once_with_the_needed_columns(spark, sf0001):
+    """Cleaning stores what it reads from the reports: no later plan scans them again."""
+    assert "ais_reports" not in _plan(q.clean_fixes(spark, sf0001))
+    assert "ais_reports" not in _plan(q.traffic_density_grid(spark, sf0001))
+    plan = _plan(cleaning_stages(q.parse_fields(spark, sf0001, q.TRACK_FIELDS)).in_radius)
+    assert plan.count("FileScan") == 1
+    for unused in ("nav_status", "heading", "ship_type"):
+        assert unused not in plan
+
+
+def test_period_prunes_days_and_days_have_few_files(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf0001, "ais_reports.parquet"))
+    table = str(tmp_path / "fixes")
+    by_day(with_day(typed_fixes(raw)).repartition(40), files_per_day=3).write.partitionBy("day").parquet(table)
+    assert max(len(list(day.glob("*.parquet"))) for day in (tmp_path / "fixes").glob("day=*")) <= 3
+    plan = _plan(days_of(spark.read.parquet(table), Period()))
+    assert "PartitionFilters: [isnotnull(day" in plan
