@@ -17,6 +17,9 @@ from tokenizers import Tokenizer
 CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
 #: Characters that Python and the vocabulary's rules split or lower-case differently.
 UNUSUAL = re.compile("[\x1c-\x1fΣ]")
+#: Words of Latin letters are a single part, so the vocabulary's merges apply to them directly.
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN = re.compile(f"[a-z{ACCENTED}]+")
 MAX_WORDS = 1_000_000
 
 
@@ -26,23 +29,30 @@ class WordTokenizer:
     def __init__(self, vocabulary: str) -> None:
         """``vocabulary``: the content of the tokenizer's JSON file."""
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        spelling = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.accents = str.maketrans({c: spelling(c)[0][0] for c in ACCENTED})
+        self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         lower = unicodedata.normalize("NFC", text).lower()
         if UNUSUAL.search(text) or not unicodedata.is_normalized("NFC", lower):
-            return self.encode([text])[0]
+            return self.encode(text)
         words = CLOSING.sub(r" \1", lower).split()
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
             if len(self.known) > MAX_WORDS:
                 self.known.clear()
                 new = list(dict.fromkeys(words))
-            self.known.update(zip(new, self.encode(new)))
+            self.known.update(zip(new, map(self.encode_word, new)))
         return b"".join(map(self.known.__getitem__, words))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+    def encode_word(self, word: str) -> bytes:
+        if not PLAIN.fullmatch(word):
+            return self.encode(word)
+        return b"".join(x.id.to_bytes(4, "little") for x in self.merges.tokenize(word.translate(self.accents)))
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 @lru_cache(maxsize=1)
