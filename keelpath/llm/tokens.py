@@ -14,7 +14,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Full stops and commas behind a letter or digit are parts of their own.
-CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
+CLOSING = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|$)")
 #: Characters that Python and the vocabulary's rules split or lower-case differently.
 UNUSUAL = re.compile("[\x1c-\x1fΣ]")
 #: Words of Latin letters are a single part, so the vocabulary's merges apply to them directly.
@@ -38,7 +38,7 @@ class WordTokenizer:
         lower = unicodedata.normalize("NFC", text).lower()
         if UNUSUAL.search(text) or not unicodedata.is_normalized("NFC", lower):
             return self.encode(text)
-        words = CLOSING.sub(r" \1", lower).split()
+        words = CLOSING.sub(r" \g<0>", lower).split()
         if new := [w for w in dict.fromkeys(words) if w not in self.known]:
             if len(self.known) > MAX_WORDS:
                 self.known.clear()
