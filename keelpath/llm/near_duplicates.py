@@ -31,7 +31,7 @@ WIDTH = 5
 LOWER = str.maketrans({c: c + 32 for c in range(65, 91)})
 #: Shingles and documents that a task packs together, and sets per block of a family.
 PACKED_SHINGLES, BLOCK_SETS = 1_500_000, 1000
-PACKED = "bucket int, owners binary, counts binary, shared binary, keys binary"
+PACKED = "bucket int, owners binary, counts binary, shared binary, same binary, keys binary"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -51,7 +51,8 @@ def pack(owners: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[t
     of = np.repeat(np.arange(len(sets)), sizes)
     repeated = keys[times > 1]
     shared = np.array([np.isin(s, repeated, assume_unique=True).sum() if len(repeated) else 0 for s in sets])
-    yield int(owners[0]) % buckets, owners.tobytes(), sizes.tobytes(), shared.tobytes(), None
+    same = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
+    yield int(owners[0]) % buckets, owners.tobytes(), sizes.tobytes(), shared.tobytes(), same.tobytes(), None
     owner = np.where(times > 1, -1, of[first])
     bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((owner, bucket))
@@ -60,13 +61,15 @@ def pack(owners: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[t
         if len(part):
             who, n = np.unique(owner[part], return_counts=True)
             ids = np.where(who < 0, np.iinfo(np.int64).min, owners[who])
-            yield int(bucket[part[0]]), ids.tobytes(), n.tobytes(), None, keys[part].tobytes()
+            yield int(bucket[part[0]]), ids.tobytes(), n.tobytes(), None, None, keys[part].tobytes()
 
 
 def shared_shingles(docs: DataFrame, partitions: int) -> DataFrame:
-    """Per document (doc_id, n_shingles, shared): set size, and how many others have too.
+    """Per document (doc_id, n_shingles, shared, same): set size, how many others have too,
+    and a hash that equal sets share.
 
-    ``shared`` may be slightly too high, as keys are short, but never too low.
+    ``shared`` may be slightly too high, as keys are short, but never too low.  Rows that
+    repeat a doc_id are one document.
     """
     buckets = 4 * partitions
 
@@ -84,18 +87,18 @@ def shared_shingles(docs: DataFrame, partitions: int) -> DataFrame:
             yield rows(pack(np.array(owners), sets, buckets))
 
     def rows(packed: Iterator[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int32(), *[pa.binary()] * 4)
+        kinds = (pa.int32(), *[pa.binary()] * 5)
         return pa.RecordBatch.from_arrays(
-            [pa.array(x, k) for x, k in zip(zip(*packed), kinds)], ["bucket", "owners", "counts", "shared", "keys"]
+            [pa.array(x, k) for x, k in zip(zip(*packed), kinds)], ["bucket", "owners", "counts", "shared", "same", "keys"]
         )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, keys = [], [], []
         for batch in batches:
-            for bucket, owners, n, shared, part in zip(*map(values, batch.columns)):
+            for bucket, owners, n, shared, same_sets, part in zip(*map(values, batch.columns)):
                 who, n = np.frombuffer(owners, np.int64), np.frombuffer(n, np.int64)
                 if part is None:
-                    yield homeward(who, n, np.frombuffer(shared, np.int64))
+                    yield homeward(who, n, np.frombuffer(shared, np.int64), np.frombuffer(same_sets, np.int64))
                     continue
                 ids.append(who)
                 counts.append(n)
@@ -107,54 +110,56 @@ def shared_shingles(docs: DataFrame, partitions: int) -> DataFrame:
             twice = order[np.r_[False, same] | np.r_[same, False]]
             n = np.bincount(np.repeat(np.arange(len(ids)), counts)[twice], minlength=len(ids))
             found = (n > 0) & (ids != np.iinfo(np.int64).min)
-            yield homeward(ids[found], np.zeros(found.sum(), np.int64), n[found])
+            none = np.zeros(found.sum(), np.int64)
+            yield homeward(ids[found], none, n[found], none)
 
     def homeward(*columns: np.ndarray) -> pa.RecordBatch:
         home = columns[0] % partitions
         order = np.argsort(home, kind="stable")
         starts = np.flatnonzero(np.diff(home[order], prepend=-1))
         packed = [[part.tobytes() for part in np.split(x[order], starts[1:])][: len(starts)] for x in columns]
-        kinds = (pa.int32(), *[pa.binary()] * 3)
+        kinds = (pa.int32(), *[pa.binary()] * 4)
         return pa.RecordBatch.from_arrays(
-            [pa.array(x, k) for x, k in zip((home[order][starts], *packed), kinds)], ["home", "owners", "sizes", "shared"]
+            [pa.array(x, k) for x, k in zip((home[order][starts], *packed), kinds)], ["home", "owners", "sizes", "shared", "same"]
         )
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[np.frombuffer(x, np.int64) for x in row[1:]] for batch in batches for row in zip(*map(values, batch.columns))]
         if parts:
-            ids, sizes, shared = map(np.concatenate, zip(*parts))
+            ids, sizes, shared, same = map(np.concatenate, zip(*parts))
             ids, which = np.unique(ids, return_inverse=True)
-            sums = [np.bincount(which, x).astype(np.int64) for x in (sizes, shared)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, *sums)], ["doc_id", "n_shingles", "shared"])
+            n_shingles, set_hash = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+            np.maximum.at(n_shingles, which, sizes)
+            set_hash[which[same != 0]] = same[same != 0]
+            columns = (ids, n_shingles, np.bincount(which, shared).astype(np.int64), set_hash)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "n_shingles", "shared", "same"])
 
     return (
         docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
         .mapInArrow(send, PACKED)
         .repartition(partitions, "bucket")
-        .mapInArrow(meet, "home int, owners binary, sizes binary, shared binary")
+        .mapInArrow(meet, "home int, owners binary, sizes binary, shared binary, same binary")
         .repartition(partitions, "home")
-        .mapInArrow(total, "doc_id long, n_shingles long, shared long")
+        .mapInArrow(total, "doc_id long, n_shingles long, shared long, same long")
     )
 
 
-def shingle_sets(docs: DataFrame, likely: DataFrame) -> DataFrame:
-    """(doc_id, same, shingles) of at least the documents ``likely`` (doc_id).
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of at least the documents ``wanted`` (doc_id).
 
-    Documents with equal ``same`` have equal sets.  A Bloom filter picks the documents where
-    they are read, so no text is moved; the few that slip through do no harm.
+    A Bloom filter picks the documents where they are read, so no text is moved.  The few that
+    slip through do no harm: a copy links with its like, others link with nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(collect_filter(likely.select(F.xxhash64("doc_id").alias("key"))))
+    shared = docs.sparkSession.sparkContext.broadcast(collect_filter(wanted.select(F.xxhash64("doc_id").alias("key"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             picked = batch.filter(pa.array(may_hold(shared.value, batch["key"].to_numpy().view(np.uint64))))
             sets = [shingles(text).view(np.int64) for text in values(picked["text"])]
-            same = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
-            columns = [picked["doc_id"], pa.array(same, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "shingles"])
+            yield pa.RecordBatch.from_arrays([picked["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     keyed = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return keyed.withColumn("key", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, same long, shingles array<long>")
+    return keyed.withColumn("key", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, shingles array<long>")
 
 
 def families(sets: DataFrame, percent: int) -> DataFrame:
@@ -272,10 +277,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
     shared_shingles(docs, int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     likely = counts.where((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles")))
-    shingle_sets(docs, likely).write.parquet(f"{path}/sets")
-    every = spark.read.parquet(f"{path}/sets").where(F.size("shingles") > 0)
-    classes = every.groupBy("same").agg(F.min("doc_id").alias("first"))
-    sets = every.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "shingles")
+    classes = likely.groupBy("same").agg(F.min("doc_id").alias("first"))
+    shingle_sets(docs, classes.select(F.col("first").alias("doc_id"))).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets").where(F.size("shingles") > 0)
 
     family = families(sets, percent)
     blocks = family.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
@@ -288,7 +292,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
         lambda rows: join_block(rows, percent), "src long, dst long"
     )
     joined = connected_components(links).select(F.col("node").alias("first"), "label")
-    member = every.select("doc_id", "same").join(classes, "same").join(joined, "first", "left")
+    member = likely.select("doc_id", "same").join(classes, "same").join(joined, "first", "left")
     return counts.join(member.select("doc_id", F.coalesce("label", "first").alias("component")), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
