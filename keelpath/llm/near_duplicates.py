@@ -291,7 +291,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
     links = placed.groupBy("label", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).applyInArrow(
         lambda rows: join_block(rows, percent), "src long, dst long"
     )
-    joined = connected_components(links).select(F.col("node").alias("first"), "label")
+    # Which links connect a group depends on the order its sets arrive in, so they are found once.
+    links.write.parquet(f"{path}/links")
+    joined = connected_components(spark.read.parquet(f"{path}/links")).select(F.col("node").alias("first"), "label")
     member = likely.select("doc_id", "same").join(classes, "same").join(joined, "first", "left")
     return counts.join(member.select("doc_id", F.coalesce("label", "first").alias("component")), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
