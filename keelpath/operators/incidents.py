@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -117,6 +117,17 @@ def fit_collision_model(incidents: DataFrame, events: DataFrame, max_dt_s: int =
     return CollisionModel(model, n, pos, float(auc), base)
 
 
+def save_collision_model(spark: SparkSession, fitted: CollisionModel, path: str) -> DataFrame:
+    """Write the model below ``path``/model, if there is one, and its training report (rows,
+    collisions, area under the ROC curve, base rate) below ``path``/report; returns the report."""
+    if fitted.model is not None:
+        fitted.model.write().save(f"{path}/model")
+    row = (fitted.n_train, fitted.n_positive, fitted.train_auc, fitted.base_rate)
+    report = spark.createDataFrame([row], "n_train long, n_positive long, train_auc double, base_rate double")
+    report.write.parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/report")
+
+
 def score_collisions(fitted: CollisionModel, events: DataFrame) -> DataFrame:
     """``p_collision`` for every event; events with equal features get equal values."""
     feats = _features(events)

@@ -24,7 +24,8 @@ from keelpath.operators.encounters import (
     with_event_location,
 )
 from keelpath.operators.groups import encounter_groups as _encounter_groups
-from keelpath.operators.incidents import fit_collision_model, incident_event_match as _incident_event_match, score_collisions
+from keelpath.operators.incidents import fit_collision_model, save_collision_model, score_collisions
+from keelpath.operators.incidents import incident_event_match as _incident_event_match
 from keelpath.operators.motion import course_change as _course_change
 from keelpath.operators.motion import gps_jump_filter as _gps_jump_filter
 from keelpath.operators.motion import implied_speed as _implied_speed
@@ -396,12 +397,11 @@ def incident_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the collision model on matched incidents, store it below the checkpoint
-    folder, and score every event."""
+    """Fit the collision model on matched incidents, store it with its training report
+    below the checkpoint folder, and score every event."""
     events = stored(located_events(spark, data_dir), "events")
     fitted = fit_collision_model(table(spark, data_dir, "incident_labels"), events)
-    if fitted.model is not None:
-        fitted.model.write().overwrite().save(scratch_path(spark, "collision-model"))
+    save_collision_model(spark, fitted, scratch_path(spark, "collision-model"))
     return score_collisions(fitted, events)
 
 

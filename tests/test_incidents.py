@@ -6,14 +6,23 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from keelpath.operators.incidents import fit_collision_model, incident_event_match, roc_auc, score_collisions, training_rows
+from keelpath.operators.incidents import (
+    CollisionModel,
+    fit_collision_model,
+    incident_event_match,
+    roc_auc,
+    save_collision_model,
+    score_collisions,
+    training_rows,
+)
 from keelpath.plans import queries as q
 
 
-def test_held_out_auc(spark, data_root):
+def test_held_out_auc(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.1")
     events = q.located_events(spark, folder).cache()
     incidents = q.table(spark, folder, "incident_labels")
@@ -26,6 +35,15 @@ def test_held_out_auc(spark, data_root):
     fitted = fit_collision_model(fit_half, events)
     scored = score_collisions(fitted, events).join(labels, ["mmsi_a", "mmsi_b"])
     assert roc_auc(scored) >= 0.7
+    report = save_collision_model(spark, fitted, str(tmp_path / "collisions")).first()
+    assert report["train_auc"] == fitted.train_auc >= 0.7
+    again = PipelineModel.load(str(tmp_path / "collisions" / "model"))
+    assert again.stages[-1].coefficients == fitted.model.stages[-1].coefficients
+
+
+def test_report_without_a_model(spark, tmp_path):
+    report = save_collision_model(spark, CollisionModel(None, 0, 0, None, 0.5), str(tmp_path / "none"))
+    assert [tuple(r) for r in report.collect()] == [(0, 0, None, 0.5)]
 
 
 def test_match_ignores_order_and_missing_vessel(spark):
