@@ -164,14 +164,14 @@ def cut(text: bytes, starts: np.ndarray, width: int) -> tuple[int, int, str]:
 
 
 def later_copies(digests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test, by hashed id, for copies that need not take part as an equal text does.
+    """A test, by key, for copies that need not take part as an equal text does.
 
     One Bloom filter holds these copies, and a second all other documents that the first
     takes for one.  So no other document is ever left out, and no text moves for the test.
     """
     share = digests.sparkSession.sparkContext.broadcast
-    copy = F.col("copied") & (F.col("doc_id") != F.col("first"))
-    ids = digests.select(F.xxhash64("doc_id").alias("key"), F.coalesce(copy, F.lit(False)).alias("copy"))
+    copy = F.col("copied") & (F.col("key") != F.col("first"))
+    ids = digests.select("key", F.coalesce(copy, F.lit(False)).alias("copy"))
     copies = share(collect_filter(ids.where("copy")))
 
     def mistaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +192,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
 
     ``n_bytes`` of UTF-8, ``n_removed``, ``n_spans`` (runs of removed bytes) and the
     ``kept_sha256`` of the remaining bytes.  Strings do not cross documents; occurrences may
-    overlap and may lie in one document.  Null texts are empty; shorter ones stay whole.
+    overlap and may lie in one document.  Null texts are empty; shorter ones stay whole.  Rows
+    may share a ``doc_id``: each is a document of its own.
     ``width`` must exceed ``PERIOD``.
     """
     path = scratch_path(spark, "repeats")
@@ -200,10 +201,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
     buckets = 4 * partitions
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     docs = docs.select(F.col("doc_id").cast("long"), raw.alias("text")).where("doc_id is not null")
-    digests = docs.select("doc_id", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
+    # Rows with one key are equal, and so is what is left of them.
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    digests = docs.select("doc_id", "key", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
     digests.write.parquet(f"{path}/digests")
     digests = spark.read.parquet(f"{path}/digests")
-    copies = digests.groupBy("sha").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.groupBy("sha").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     digests = digests.join(copies, "sha", "left").withColumn("copied", F.col("n").isNotNull() & (F.col("n_bytes") >= width))
 
     known = spark.sparkContext.broadcast(repeated_names(docs, width - PERIOD + 1, buckets, partitions))
@@ -216,10 +219,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
             hit = [len(candidates(text, width, known.value)) > 0 for text in values(batch["text"])]
             kept = batch.filter(pa.array(hit, pa.bool_()))
             small = pa.array([compress(text, 1) for text in values(kept["text"])], pa.binary())
-            yield pa.RecordBatch.from_arrays([kept["doc_id"], small], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([kept["key"], small], ["key", "text"])
 
-    keyed_docs = docs.withColumn("key", F.xxhash64("doc_id"))
-    keyed_docs.mapInArrow(pick, "doc_id long, text binary").write.parquet(f"{path}/texts")
+    docs.select("key", "text").mapInArrow(pick, "key long, text binary").write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
 
     def keyed(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -232,9 +234,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for doc_id, text in zip(values(batch["doc_id"]), values(batch["text"])):
+            for key, text in zip(values(batch["key"]), values(batch["text"])):
                 _, keys, bucket, ends = keyed(decompress(text))
-                held.append((np.full(len(ends) - 1, doc_id), bucket[ends[:-1]], np.diff(ends), keys))
+                held.append((np.full(len(ends) - 1, key), bucket[ends[:-1]], np.diff(ends), keys))
                 n += len(keys)
                 if n > PACKED_NAMES:
                     yield packed(held)
@@ -279,27 +281,27 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
 
     def finish(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """Put the answers for one home's documents back in place, and cut their texts."""
-        flags: dict[int, list] = {}
+        flags: dict[int, dict] = {}
         for row in answers.sort_values("bucket").itertuples():
             counts = np.frombuffer(row.counts, np.int64)
             bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), count=int(counts.sum())).astype(bool)
-            for doc_id, part in zip(np.frombuffer(row.owners, np.int64).tolist(), np.split(bits, np.cumsum(counts)[:-1])):
-                flags.setdefault(doc_id, []).append(part)
-        rows = []
-        for doc_id, text in zip(texts["doc_id"], map(decompress, texts["text"])):
+            for key, part in zip(np.frombuffer(row.owners, np.int64).tolist(), np.split(bits, np.cumsum(counts)[:-1])):
+                flags.setdefault(key, {})[row.bucket] = part
+        rows, texts = [], texts.drop_duplicates("key")
+        for key, text in zip(texts["key"], map(decompress, texts["text"])):
             at = keyed(text)[0]
-            rows.append((doc_id, *cut(text, at[np.concatenate(flags[doc_id])], width)))
-        return pd.DataFrame(rows, columns=["doc_id", "removed", "spans", "kept"])
+            rows.append((key, *cut(text, at[np.concatenate(list(flags[key].values()))], width)))
+        return pd.DataFrame(rows, columns=["key", "removed", "spans", "kept"])
 
     answers = (
         texts.mapInArrow(send, "bucket long, owners binary, counts binary, keys binary")
         .repartition(partitions, "bucket")
         .mapInArrow(meet, "home long, bucket long, owners binary, counts binary, bits binary")
     )
-    homes = texts.withColumn("home", F.pmod("doc_id", F.lit(partitions))).groupBy("home")
-    done = homes.cogroup(answers.groupBy("home")).applyInPandas(finish, "doc_id long, removed long, spans long, kept string")
+    homes = texts.withColumn("home", F.pmod("key", F.lit(partitions))).groupBy("home")
+    done = homes.cogroup(answers.groupBy("home")).applyInPandas(finish, "key long, removed long, spans long, kept string")
     whole = lambda when_copied, name, otherwise: F.when(F.col("copied"), when_copied).otherwise(F.coalesce(name, otherwise))
-    return digests.join(done, "doc_id", "left").select(
+    return digests.join(done, "key", "left").select(
         "doc_id",
         "n_bytes",
         whole(F.col("n_bytes"), "removed", F.lit(0)).cast("long").alias("n_removed"),

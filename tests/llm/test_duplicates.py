@@ -9,6 +9,7 @@ import pytest
 
 from keelpath.llm.near_duplicates import keep_one_of_each, similar_documents
 from keelpath.llm.repeats import COVER, PERIOD, remove_repeats
+from tests.llm.conftest import prose
 
 
 def shingle_set(text: str) -> set:
@@ -59,3 +60,11 @@ def test_removed_bytes_equal_those_of_all_strings(spark, docs, texts, width):
 
 def test_no_documents_have_no_repeats(spark, no_docs):
     assert remove_repeats(spark, no_docs).count() == 0
+
+
+def test_rows_may_share_an_id(spark):
+    shared = prose(1, 120)
+    rows = [(1, shared + prose(2, 90)), (1, shared + prose(2, 90)), (1, prose(3, 50) + shared), (2, prose(4, 50) + shared)]
+    found = remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole, n = len(rows[0][1]), len(shared)
+    assert sorted((r["doc_id"], r["n_removed"]) for r in found) == [(1, n), (1, whole), (1, whole), (2, n)]
