@@ -27,9 +27,9 @@ HASHED = "id long, words binary, seeds array<long>"
 
 
 def hashed_words(texts: DataFrame, min_words: int, seen: np.ndarray | None = None) -> DataFrame:
-    """Rows (id, words, seeds) of texts (id, text): word hashes, and the distinct windows.
+    """Rows (id, words, seeds) of texts (id, text): word hashes, and the windows at all places.
 
-    With the filter ``seen``, only windows that it may hold, and only texts with one.
+    With the filter ``seen``, only distinct windows that it may hold, and only texts with one.
     """
     shared = None if seen is None else texts.sparkSession.sparkContext.broadcast(seen)
 
@@ -40,9 +40,9 @@ def hashed_words(texts: DataFrame, min_words: int, seen: np.ndarray | None = Non
                 words = Words((text or "").lower()).hashes()
                 seeds = windows(words, min_words)
                 if shared is not None:
-                    seeds = seeds[may_hold(shared.value, seeds)]
+                    seeds = np.unique(seeds[may_hold(shared.value, seeds)])
                 if len(seeds):
-                    rows.append((key, words.tobytes(), np.unique(seeds).view(np.int64)))
+                    rows.append((key, words.tobytes(), seeds.view(np.int64)))
             if rows:
                 kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["id", "words", "seeds"])
@@ -94,9 +94,9 @@ def contaminated(
 
     seeds = lambda rows, name: rows.select(F.col("id").alias(name), F.explode("seeds").alias("seed"))
     enough = F.ceil(min_coverage * F.length("words") / 8 / min_words)
-    pairs = (
-        seeds(found, "doc_id").join(seeds(items, "item_id"), "seed").groupBy("doc_id", "item_id").agg(F.count("*").alias("n"))
-    )
+    # Tiles cover places of the item, so a window counts as often as the item repeats it.
+    places = seeds(items, "item_id").groupBy("item_id", "seed").agg(F.count("*").alias("times"))
+    pairs = seeds(found, "doc_id").join(places, "seed").groupBy("doc_id", "item_id").agg(F.sum("times").alias("n"))
     row = lambda own, other: measure(own, other, min_words)
     tiling = struct_udf("coverage double, n_tiles int, longest int", row)
     return (

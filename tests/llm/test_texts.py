@@ -91,6 +91,13 @@ def test_documents_with_benchmark_items_are_found(spark, docs, no_docs):
     assert contaminated(no_docs, benchmark).count() == 0
 
 
+def test_items_that_repeat_a_line_are_found(spark):
+    item = " ".join([prose(1, 10)] * 10)
+    docs = spark.createDataFrame([(1, f"{prose(2, 50)} {item}"), (2, prose(3, 90))], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in found] == [(1, 7, 1.0)]
+
+
 def test_sequences_hold_every_token_once(spark, docs, texts, no_docs):
     from tokenizers import Tokenizer
 
