@@ -1,11 +1,12 @@
 """Personal data: what patterns recognise, and terms that give it away.
 
-Emails, IP addresses, card and phone numbers are protected as they stand.  A term near them
-can reveal them too, such as a customer's name that always comes with the same number.  How
-strongly is a matter of information: over all documents, the pointwise mutual information of
-term and protected value is compared with the value's own information content.  A share of 1
-means that who knows the term knows the value.  Terms above one threshold are generalised,
-those above a higher one are removed.
+Emails, IP addresses, card and phone numbers are protected as they stand.  A term in the same
+documents can reveal them too, such as a customer's name that always comes with the same
+number.  How strongly is a matter of information: over all documents, the pointwise mutual
+information of term and protected value is compared with the value's own information content.
+A share of 1 means that who knows the term knows the value.  Terms above one threshold are
+generalised, those above a higher one are removed, wherever they stand: a name gives a number
+away in a document without the number too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from keelpath.llm.arrow import struct_udf, values
 from keelpath.llm.bloom import collect_filter, may_hold
+from keelpath.llm.near_duplicates import similar_documents
 from keelpath.sources.workspace import scratch_path
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -31,12 +33,13 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
-#: Characters on either side of a protected value in which terms count as near it.
+#: Characters on either side of a protected value that tell copied passages from new ones.
 CONTEXT = 80
-FOUND = (
-    "spans array<struct<kind: int, start: int, end: int>>, "
-    "near array<struct<entity: long, context: long, term: long, start: int, end: int>>"
-)
+FOUND = "spans array<struct<kind: int, start: int, end: int>>, entities array<struct<entity: long, context: long>>"
+#: Percent of shared shingles from which one document is a reworked copy of another.
+COPIED = 30
+#: Pairs of values and terms that a task hands on together.
+PACKED_PAIRS = 500_000
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -79,62 +82,173 @@ def term_key(term: str) -> int:
     return xxh3_64_intdigest(term.lower()) - (1 << 63)
 
 
-def examine(text: str | None) -> tuple[list[dict], list[dict]]:
-    """Protected values of a text, and the terms near each."""
-    text = text or ""
-    spans, near = base_spans(text), []
+def surroundings(text: str, spans: list[tuple[int, int, int]]) -> dict[int, int]:
+    """Each protected value of a text, with a hash of the characters around it."""
+    found: dict[int, int] = {}
     for kind, start, end in spans:
+        context = term_key(text[max(0, start - CONTEXT) : end + CONTEXT])
         entity = term_key(f"{kind} {text[start:end]}")
-        low, high = max(0, start - CONTEXT), min(len(text), end + CONTEXT)
-        context = term_key(text[low:high])
-        for term in TERM.finditer(text, low, high):
-            a, b = term.span()
-            whole = (a > low or a == 0) and (b < high or b == len(text))
-            if whole and not any(a < e and s < b for _, s, e in spans):
-                near.append({"entity": entity, "context": context, "term": term_key(term[0]), "start": a, "end": b})
-    return [dict(zip(("kind", "start", "end"), x)) for x in spans], near
-
-
-def document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, df): in how many of all documents each of ``terms`` (term) occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(collect_filter(terms.select(F.col("term").alias("key"))))
+        found[entity] = min(context, found.get(entity, context))
+    return found
+
+
+def examine(text: str | None) -> tuple[list[dict], list[dict]]:
+    """Where a text has protected values, and which."""
+    spans = base_spans(text or "")
+    entities = [{"entity": e, "context": c} for e, c in surroundings(text or "", spans).items()]
+    return [dict(zip(("kind", "start", "end"), x)) for x in spans], entities
+
+
+def term_keys(text: str | None) -> np.ndarray:
+    """The distinct terms of a text."""
+    return np.unique(np.fromiter(map(term_key, set(TERM.findall(text or ""))), np.int64))
+
+
+def free_terms(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The terms of a text outside its protected values, in order."""
+    taken, k = sorted((start, end) for _, start, end in spans), 0
+    reach = 0
+    for term in TERM.finditer(text):
+        while k < len(taken) and taken[k][0] < term.end():
+            reach = max(reach, taken[k][1])
+            k += 1
+        if term.start() >= reach:
+            yield term
+
+
+def document_counts(docs: DataFrame) -> DataFrame:
+    """(term, df): in how many documents each term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.fromiter(map(term_key, set(TERM.findall((t or "").lower()))), np.int64) for t in values(batch["text"])]
-            found = np.concatenate([np.empty(0, np.int64), *map(np.unique, keys)])
-            term, n = np.unique(found[may_hold(shared.value, found.view(np.uint64))], return_counts=True)
+            found = np.concatenate([np.empty(0, np.int64), *map(term_keys, values(batch["text"]))])
+            term, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n)], ["term", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
-    return counted.join(terms, "term", "left_semi")
+    return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
 
 
-def disclosures(docs: DataFrame, found: DataFrame, min_contexts: int, threshold: float) -> DataFrame:
-    """(entity, term, share) of the terms that reveal a protected value.
+def holding(docs: DataFrame, holders: DataFrame, path: str) -> DataFrame:
+    """(doc_id, text, component) of the documents ``holders`` (doc_id), stored below ``path``.
 
-    A pair needs ``min_contexts`` documents with different surroundings: neither copies of one
-    text nor repetition within a text is evidence.
+    Copies of one text, reworked or not, have one ``component``.
     """
-    near = found.select("doc_id", F.inline("near"))
+    held = docs.sparkSession.sparkContext.broadcast(collect_filter(holders.select(F.xxhash64("doc_id").alias("key"))))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(held.value, batch["key"].to_numpy().view(np.uint64)))).select(["doc_id", "text"])
+
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    texts.mapInArrow(pick, docs.select("doc_id", "text").schema).write.parquet(f"{path}/holders")
+    texts = docs.sparkSession.read.parquet(f"{path}/holders")
+    groups = similar_documents(docs.sparkSession, texts, COPIED).select("doc_id", F.col("component_id").alias("component"))
+    return texts.join(groups, "doc_id")
+
+
+def shared_documents(holders: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows (entity, term, context, component), one for each of ``holders`` that has both.
+
+    Filters of the values and of the terms leave out most others; some may pass.
+    """
+    share = holders.sparkSession.sparkContext.broadcast
+    wanted = share(collect_filter(entities.select(F.col("entity").alias("key"))))
+    known = share(collect_filter(terms.select(F.col("term").alias("key"))))
+    among = lambda bits, keys: may_hold(bits.value, keys.view(np.uint64))
+
+    def packed(rows: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+        entity, context, component, found = zip(*rows)
+        times = [len(x) for x in found]
+        columns = np.repeat(entity, times), np.concatenate(found), np.repeat(context, times), np.repeat(component, times)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["entity", "term", "context", "component"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n = [], 0
+        for batch in batches:
+            for text, component in zip(values(batch["text"]), values(batch["component"])):
+                spans = base_spans(text or "")
+                around = surroundings(text or "", spans)
+                keys = np.fromiter(around, np.int64, len(around))
+                keys = keys[among(wanted, keys)].tolist()
+                if not keys:
+                    continue
+                found = np.unique(np.fromiter(map(term_key, {t[0] for t in free_terms(text, spans)}), np.int64))
+                found = found[among(known, found)]
+                for entity in keys:
+                    rows.append((entity, around[entity], component, found))
+                    n += len(found)
+                    if n > PACKED_PAIRS:
+                        yield packed(rows)
+                        rows, n = [], 0
+        if rows:
+            yield packed(rows)
+
+    return holders.select("text", "component").mapInArrow(pair, "entity long, term long, context long, component long")
+
+
+def disclosures(docs: DataFrame, found: DataFrame, path: str, min_contexts: int, threshold: float) -> DataFrame:
+    """(term, share) of the terms that reveal a protected value, with the largest share.
+
+    A pair needs ``min_contexts`` documents that are no copies of one another and have
+    different surroundings of the value: neither copies of one text or passage nor repetition
+    within a text is evidence.
+    """
+    held = found.select("doc_id", F.inline("entities"))
+    n = max(2, found.count())
+    entities = (
+        held.groupBy("entity", "context").agg(F.count("*").alias("n"))
+        .groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("entity_df"))
+        .where(F.col("contexts") >= min_contexts)
+    )
+    # A term in more documents than this cannot reach the threshold, even if it is in all of the value's.
+    most = lambda df: F.pow(df, F.lit(threshold)) * F.pow(F.lit(float(n)), F.lit(1 - threshold)) * 1.000001
+    limit = entities.agg(most(F.max("entity_df"))).first()[0] or 0.0
+    document_counts(docs).where((F.col("df") >= min_contexts) & (F.col("df") <= limit)).write.parquet(f"{path}/terms")
+    counts = docs.sparkSession.read.parquet(f"{path}/terms")
+    holders = held.join(entities, "entity", "left_semi").select("doc_id").distinct()
     pairs = (
-        near.groupBy("entity", "term", "doc_id").agg(F.min("context").alias("context"))
-        .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
+        shared_documents(holding(docs, holders, path), entities, counts)
+        .groupBy("entity", "term", "component").agg(F.min("context").alias("context"), F.count("*").alias("n"))
+        .groupBy("entity", "term", "context").agg(F.sum("n").alias("n"))
         .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("both"))
         .where(F.col("contexts") >= min_contexts)
     )
-    entities = near.groupBy("entity", "doc_id").count().groupBy("entity").agg(F.count("*").alias("entity_df"))
-    n = F.lit(max(2, found.count()))
     information = F.log(n / F.col("entity_df"))
     mutual = F.log(n * F.least("both", "entity_df", "df") / (F.col("entity_df") * F.col("df")))
-    counts = document_counts(docs, pairs.select("term").distinct())
     return (
-        pairs.join(entities, "entity").join(counts, "term")
-        .select("entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("share"))
+        pairs.join(entities.drop("contexts"), "entity").join(counts, "term")
+        .select("term", F.when(information > 0, mutual / information).otherwise(0.0).alias("share"))
         .where(F.col("share") >= threshold)
+        .groupBy("term").agg(F.max("share").alias("share"))
     )
 
 
+def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(doc_id, term, start, end): where ``terms`` (term) stand outside protected values.
+
+    A filter picks the texts and terms, so a few others may be among them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(collect_filter(terms.select(F.col("term").alias("key"))))
+    kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, term long, start int, end int"
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, rows = [], []
+            for k, text in enumerate(values(batch["text"])):
+                names = list(set(TERM.findall(text or "")))
+                keys = np.fromiter(map(term_key, names), np.int64, len(names))
+                hit = {names[i]: int(keys[i]) for i in np.flatnonzero(may_hold(shared.value, keys.view(np.uint64)))}
+                if hit:
+                    new = [(hit[t[0]], *t.span()) for t in free_terms(text, base_spans(text)) if t[0] in hit]
+                    rows += new
+                    at += [k] * len(new)
+            if rows:
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32()))]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at)), *columns], ["doc_id", "term", "start", "end"])
+
+    return docs.select("doc_id", "text").mapInArrow(search, kinds)
+
+
 def find_personal_data(
     spark: SparkSession, docs: DataFrame, min_contexts: int = 3, generalise_at: float = 0.6, remove_at: float = 0.9
 ) -> DataFrame:
@@ -146,13 +260,13 @@ def find_personal_data(
     """
     path = scratch_path(spark, "personal-data")
     examined = docs.select("doc_id", struct_udf(FOUND, examine)("text").alias("f")).select("doc_id", "f.*")
-    examined.write.parquet(path)
-    found = spark.read.parquet(path)
-    revealing = disclosures(docs, found, min_contexts, generalise_at)
+    examined.write.parquet(f"{path}/values")
+    found = spark.read.parquet(f"{path}/values")
+    disclosures(docs, found, path, min_contexts, generalise_at).write.parquet(f"{path}/revealing")
+    revealing = spark.read.parquet(f"{path}/revealing")
     term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end", (F.col("share") >= remove_at).alias("remove"))
     terms = (
-        found.select("doc_id", F.inline("near")).join(revealing, ["entity", "term"])
-        .groupBy("doc_id", "start", "end").agg(F.max("share").alias("share"))
+        occurrences(docs, revealing).join(revealing, "term")
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(term)).alias("terms"))
     )
     base = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(False).alias("remove")))

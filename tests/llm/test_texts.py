@@ -75,6 +75,24 @@ def test_terms_that_reveal_a_number_are_found(spark, no_docs):
     assert sanitise(spark, no_docs).count() == 0
 
 
+def test_revealing_terms_are_found_wherever_they_stand(spark):
+    # A made-up customer, named far from the address and in a text without it.
+    rows = [(k, f"Quillfeather {prose(k, 60)} quill@example.com {prose(100 + k, 30)}") for k in range(6)]
+    rows += [(k, prose(k, 60)) for k in range(6, 200)] + [(200, f"{prose(200, 40)} QUILLFEATHER called")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in sanitise(spark, docs).collect()}
+    assert not [k for k, text in clean.items() if "quillfeather" in text.lower()]
+    assert clean[200] == rows[200][1].replace("QUILLFEATHER", "") and clean[9] == rows[9][1]
+
+
+def test_reworked_copies_are_no_evidence(spark):
+    # A made-up address in one text, which is copied with changes next to it.
+    story = f"{prose(1, 60)} %s quill@example.com {prose(2, 60)}"
+    rows = [(k, story % prose(50 + k, 5)) for k in range(6)] + [(k, prose(k, 60)) for k in range(6, 100)]
+    found = span_digest(find_personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    assert not [r["spans"] for r in found if "term" in r["spans"]]
+
+
 def test_reordered_passages_are_tiles():
     a, b, gap = np.arange(1, 11, dtype=np.uint64), np.arange(21, 31, dtype=np.uint64), np.zeros(3, np.uint64)
     assert tiles(np.r_[a, b], np.r_[b, gap, a], 5) == [10, 10]
