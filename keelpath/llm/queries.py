@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from keelpath.llm.contamination import contaminated
+from keelpath.llm.exact_copies import find_copies
 from keelpath.llm.language import identify_languages
 from keelpath.llm.near_duplicates import similar_documents
 from keelpath.llm.packing import pack_documents
@@ -70,3 +71,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document piece in training sequences of 4096 tokens."""
     return pack_documents(spark, table(spark, folder, "documents"), vocabulary())
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of exact copies and whether it is the one to keep."""
+    return find_copies(spark, table(spark, folder, "documents"))
