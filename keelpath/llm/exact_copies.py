@@ -33,7 +33,7 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
     merged = (
         digests.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGES)))
         .agg(F.expr(f"approx_top_k_accumulate(text_sha256, {TRACKED})").alias("sketch"))
-        .groupBy(F.lit(0))  # no sketch, no row
+        .groupBy(F.lit("all"))  # unlike a plain aggregate, no row without a sketch
         .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED}), {FREQUENT})").alias("top"))
     )
     return merged.select(F.explode("top.item").alias("text_sha256"))
