@@ -15,6 +15,7 @@ from keelpath.llm.packing import pack_documents
 from keelpath.llm.pages import extract_pages
 from keelpath.llm.privacy import find_personal_data, span_digest
 from keelpath.llm.quality import document_quality
+from keelpath.llm.ranking import rank_documents
 from keelpath.llm.repeats import remove_repeats
 from keelpath.llm.warc import archive_round_trip
 
@@ -76,3 +77,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact copies and whether it is the one to keep."""
     return find_copies(spark, table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
