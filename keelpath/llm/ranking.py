@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from keelpath.llm.arrow import values
+from keelpath.llm.top import Best
 from keelpath.sources.workspace import stored
 
 #: Characters of search texts in a block, and scores that a task adds up at once.
@@ -71,32 +72,13 @@ def bags(docs: DataFrame, search) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n long, words array<int>, counts array<int>")
 
 
-class BestClasses:
-    """The ``top`` classes of each search text among those seen: highest score, then lowest doc_id."""
-
-    def __init__(self, texts: int, top: int) -> None:
-        self.top, self.least = top, np.ones(texts, np.int64)
-        self.rows = np.empty((4, 0), np.int64)  # text, score, first doc_id, class
-
-    def add(self, scores: np.ndarray, first: np.ndarray, classes: np.ndarray) -> None:
-        """``scores``: one row per class and one column per search text."""
-        k, text = np.nonzero(scores >= self.least)
-        rows = np.c_[self.rows, np.stack([text, scores[k, text], first[k], classes[k]])]
-        rows = rows[:, np.lexsort((rows[3], rows[2], -rows[1], rows[0]))]
-        start = np.searchsorted(rows[0], np.arange(len(self.least)))
-        place = np.arange(rows.shape[1]) - start[rows[0]]
-        self.rows = rows[:, place < self.top]
-        last = self.rows[:, place[place < self.top] == self.top - 1]
-        self.least[last[0]] = last[1]
-
-
 def best_classes(classes: DataFrame, search, weights, top: int, id_type) -> DataFrame:
     """(item_id, score, first, class): each task's best classes for every search text."""
     arrow_id = to_arrow_type(id_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, weight = search.value, weights.value
-        best = BestClasses(len(texts.ids), top)
+        best = Best(np.ones(len(texts.ids)), top, 2)
         for batch in batches:
             first, number, m = (batch[c].to_numpy() for c in ("first", "class", "m"))
             sizes = batch["words"].value_lengths().to_numpy()
@@ -113,7 +95,8 @@ def best_classes(classes: DataFrame, search, weights, top: int, id_type) -> Data
                 scores = np.zeros((len(part), len(texts.ids)), np.int64)
                 at = np.repeat(owner[mine] - part[0], times) * len(texts.ids) + holder
                 np.add.at(scores.reshape(-1), at, np.repeat(points[mine], times))
-                best.add(scores, first[part], number[part])
+                k, text = np.nonzero(scores >= best.least)
+                best.add(text, scores[k, text], first[part][k], number[part][k])
         text, score, first, number = best.rows
         columns = [texts.ids.take(pa.array(text)).cast(arrow_id), *map(pa.array, (score, first, number))]
         yield pa.RecordBatch.from_arrays(columns, ["item_id", "score", "first", "class"])
