@@ -3,7 +3,8 @@
 ``spark.read.format("warc").load(folder)`` plans one task per archive file.  Comparisons of
 ``record_type``, ``record_id`` or ``target_uri`` with constants are pushed into the reader:
 it parses a record's headers first and steps over the payload of unwanted records without
-inflating it.  ``use_warc`` makes the source known to a session.
+inflating it.  Plain files (.warc) and compressed ones (.warc.gz) are read, whoever wrote them.
+``use_warc`` makes the source known to a session.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ HEADERS = {
     "refers_to": "warc-refers-to",
     "payload_digest": "warc-payload-digest",
 }
-FILE_BYTES = 128 << 20
+#: Bytes of a written file, and bytes read at once.
+FILE_BYTES, CHUNK = 128 << 20, 1 << 14
 #: Gzip header with one extra field "sl": the lengths of the member and of its content.
 MEMBER = struct.Struct("<4sIBBH2sHII")
 MEMBER_START = b"\x1f\x8b\x08\x04"
@@ -81,7 +83,11 @@ def digest(payload: bytes) -> str:
 
 
 class WarcDataSource(DataSource):
-    """Options: ``path``; for reading also ``payload`` (false: headers only)."""
+    """Options: ``path``; for reading also ``payload``: ``true``, ``false`` (only headers are read) or
+    ``digest`` (payloads are read and measured, but not returned).
+
+    A payload is what follows the HTTP headers, as archived.  Where it is read, its length and digest
+    are computed from it; otherwise, and for revisits, they are what the headers say."""
 
     @classmethod
     def name(cls) -> str:
@@ -102,16 +108,79 @@ class WarcFile(InputPartition):
         super().__init__(path)
 
 
+class ArchiveBytes:
+    """The bytes of an archive file in order, inflated where it is compressed."""
+
+    def __init__(self, file: pa.NativeFile, packed: bool) -> None:
+        self.file, self.packed = file, packed
+        self.raw, self.ready, self.inflater, self.next_member = b"", b"", None, None
+
+    def more(self) -> bool:
+        """Make some more bytes ready; false at the end of the file."""
+        while raw := self.raw or self.file.read(CHUNK):
+            self.raw = b""
+            if self.packed:
+                self.inflater = self.inflater or zlib.decompressobj(31)
+                raw = self.inflater.decompress(raw)
+                if self.inflater.eof:
+                    self.raw, self.inflater = self.inflater.unused_data, None
+            if raw:
+                self.ready += raw
+                return True
+        return False
+
+    def head(self) -> bytes | None:
+        """The next header block; None if there is none."""
+        self.ready = self.ready.lstrip(b"\r\n")
+        self.next_member = None
+        if self.packed and not self.ready and self.inflater is None:
+            self.raw += self.file.read(max(0, MEMBER.size - len(self.raw)))
+            if self.raw[:4] == MEMBER_START and self.raw[12:14] == b"sl":
+                self.next_member = self.file.tell() - len(self.raw) + MEMBER.unpack(self.raw[: MEMBER.size])[7]
+        while b"\r\n\r\n" not in self.ready.lstrip(b"\r\n"):
+            if not self.more():
+                return None
+        head, _, self.ready = self.ready.lstrip(b"\r\n").partition(b"\r\n\r\n")
+        return head
+
+    def head_of_block(self, size: int) -> bytes:
+        """The HTTP headers that a block of ``size`` bytes starts with, or all of it."""
+        while b"\r\n\r\n" not in self.ready[:size] and len(self.ready) < size and self.more():
+            pass
+        head = self.ready[:size].partition(b"\r\n\r\n")[0]
+        self.ready = self.ready[len(head) + 4 if len(head) < size else size :]
+        return head
+
+    def take(self, size: int, keep: bool) -> bytes:
+        """The next ``size`` bytes, or none of them if they are not to be kept."""
+        parts = []
+        while size > 0 and (self.ready or self.more()):
+            part, self.ready = self.ready[:size], self.ready[size:]
+            size -= len(part)
+            if keep:
+                parts.append(part)
+        return b"".join(parts)
+
+    def skip(self, size: int) -> None:
+        """Step over the rest of a record, without inflating it if its member says how long it is."""
+        if self.next_member is None:
+            self.take(size, False)
+        else:
+            self.file.seek(self.next_member)
+            self.raw, self.ready, self.inflater = b"", b"", None
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
-        self.with_payload = options.get("payload", "true").lower() != "false"
+        self.payload = options.get("payload", "true").lower()
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         for f in filters:
             known = isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 and f.attribute[0] in HEADERS
-            if known:
+            # Digests may be computed, so records are not chosen by what their headers say of them.
+            if known and f.attribute[0] != "payload_digest":
                 allowed = {f.value} if isinstance(f, EqualTo) else set(f.value)
                 header = HEADERS[f.attribute[0]]
                 self.wanted[header] = self.wanted.get(header, allowed) & allowed
@@ -120,39 +189,39 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         store, path = folder(self.path)
-        found = store.get_file_info(fs.FileSelector(path))
-        return [WarcFile(x.path) for x in found if x.path.endswith(".warc.gz") and not x.base_name.startswith((".", "_"))]
+        found = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return [WarcFile(x.path) for x in found if x.path.endswith((".warc.gz", ".warc")) and not x.base_name.startswith((".", "_"))]
 
-    def read(self, partition: WarcFile) -> Iterator[tuple]:
+    def read(self, partition: WarcFile | None) -> Iterator[tuple]:
+        if partition is None:  # a folder without archives
+            return
         store, _ = folder(self.path)
         with store.open_input_file(partition.value) as file:
-            at, end = 0, file.size()
-            while at < end:
-                file.seek(at)
-                start = MEMBER.unpack(file.read(MEMBER.size))
-                if start[0] != MEMBER_START or start[5] != b"sl":
-                    raise ValueError(f"{partition.value}: no record with a stated length at byte {at}")
-                at += start[7]
-                yield from self.parse(file, at - file.tell() - 8)
-
-    def parse(self, file: pa.NativeFile, size: int) -> Iterator[tuple]:
-        """The record of a member of ``size`` deflated bytes, unless a header rules it out."""
-        inflater, text, left = zlib.decompressobj(-15), b"", size
-        while b"\r\n\r\n" not in text and left:
-            text += inflater.decompress(file.read(min(left, 1024)))
-            left = max(0, left - 1024)
-        head, _, block = text.partition(b"\r\n\r\n")
-        fields = header_fields(head)
+            archive = ArchiveBytes(file, partition.value.endswith(".gz"))
+            while (head := archive.head()) is not None:
+                yield from self.record(archive, header_fields(head))
+
+    def record(self, archive: ArchiveBytes, fields: dict[str, str]) -> Iterator[tuple]:
+        """The record with these headers, unless one of them rules it out."""
+        size = int(fields.get("content-length", 0))
         if any(fields.get(k) not in allowed for k, allowed in self.wanted.items()):
+            archive.skip(size)
             return
-        if b"\r\n\r\n" not in block or self.with_payload and fields["warc-type"] == "response":
-            block += inflater.decompress(file.read(left)) + inflater.flush()
-        http, _, payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")
-        yield (
-            fields["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"), fields.get("warc-refers-to"),
-            fields.get("warc-payload-digest"), int(header_fields(http)["content-length"]),
-            payload if self.with_payload and fields["warc-type"] == "response" else None,
-        )
+        kind, stated, http = fields.get("warc-type"), fields.get("warc-payload-digest"), {}
+        if "application/http" in fields.get("content-type", "") and size:
+            head = archive.head_of_block(size)
+            http, size = header_fields(head), max(0, size - len(head) - 4)
+        length, payload = size, None
+        if kind == "revisit":
+            length = int(http.get("content-length", size))
+            archive.skip(size)
+        elif self.payload == "false":
+            archive.skip(size)
+        else:
+            payload = archive.take(size, True)
+            length, stated = len(payload), f"sha1:{digest(payload)}"
+        returned = payload if self.payload == "true" else None
+        yield fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-refers-to"), stated, length, returned
 
 
 class Written(WriterCommitMessage):
@@ -222,7 +291,8 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     """Write a WARC record per page (page_id, url, html), null html as an empty payload.
 
     Of pages with the same payload of at least ``min_revisit_bytes`` bytes, the one with the
-    largest id is archived whole and the others refer to it.
+    largest id is archived whole and the others refer to it.  Repeated rows are archived as often
+    as they occur, those with the largest id each whole.  Other columns are not archived.
     """
     use_warc(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -241,10 +311,11 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of a page archive: what its headers say, for revisits too."""
+    """One row per record of a page archive, its length and digest computed from what was read back;
+    for revisits, they are those of the headers."""
     use_warc(spark)
     page = lambda name: F.substring_index(name, ":", -1).cast("long")
-    return spark.read.format("warc").option("payload", "false").load(path).select(
+    return spark.read.format("warc").option("payload", "digest").load(path).select(
         page("record_id").alias("page_id"),
         "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
