@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,12 +128,18 @@ def save_collision_model(spark: SparkSession, fitted: CollisionModel, path: str)
 
 
 def score_collisions(fitted: CollisionModel, events: DataFrame) -> DataFrame:
-    """``p_collision`` for every event; events with equal features get equal values."""
+    """``p_collision`` for every event; events with equal features get equal values.
+
+    The fitted weights become plain column arithmetic, so tasks need no model object."""
     feats = _features(events)
     if fitted.model is None:
         return feats.select("mmsi_a", "mmsi_b", F.lit(float(fitted.base_rate)).alias("p_collision"))
-    scored = fitted.model.transform(feats)
-    return scored.select("mmsi_a", "mmsi_b", vector_to_array("probability")[1].alias("p_collision"))
+    _, scaler, regression = fitted.model.stages
+    spread = scaler.std.toArray()
+    weights = [c / d if d else 0.0 for c, d in zip(regression.coefficients.toArray().tolist(), spread.tolist())]
+    offset = regression.intercept - sum(w * m for w, m in zip(weights, scaler.mean.toArray().tolist()))
+    margin = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(float(offset)))
+    return feats.select("mmsi_a", "mmsi_b", (1 / (1 + F.exp(-margin))).alias("p_collision"))
 
 
 def roc_auc(scores: DataFrame, score_col: str = "p_collision", label_col: str = "label") -> float | None:

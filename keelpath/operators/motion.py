@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelpath.functions.geo import haversine_km
-from keelpath.operators.tracks import IS_LAST, PREV, TRACK_ORDER, with_neighbours
+from keelpath.operators.tracks import IS_LAST, NEXT_CHUNK, PREV, TRACK_ORDER, with_neighbours
 from keelpath.params import KM_PER_NM, Cleaning
 
 
@@ -66,7 +66,10 @@ def course_delta(cog: Column, prev_cog: Column) -> Column:
 
 def with_motion_features(moving: DataFrame, chunk_s: int = 3600, key: str | tuple[str, ...] = "mmsi") -> DataFrame:
     """Add ``delta_sog``, ``delta_cog``, ``report_interval_sec`` and ``is_last_signal``
-    against each moving fix's previous moving fix; all input columns are kept."""
+    against each moving fix's previous moving fix; all input columns are kept.
+
+    ``next_fix_day`` is the UTC day (since 1970) of the next moving fix, NULL on the last; time
+    chunks must not cross midnight for it."""
     df = with_neighbours(moving, key=key, carry=("ts", "sog", "cog"), chunk_s=chunk_s, last=True)
     prev = F.col(PREV)
     return (
@@ -74,7 +77,8 @@ def with_motion_features(moving: DataFrame, chunk_s: int = 3600, key: str | tupl
         .withColumn("delta_cog", course_delta(F.col("cog"), prev["cog"]))
         .withColumn("report_interval_sec", seconds_between(prev["ts"], F.col("ts")))
         .withColumn("is_last_signal", F.col(IS_LAST).cast("int"))
-        .drop(PREV, IS_LAST)
+        .withColumn("next_fix_day", F.floor(F.col(NEXT_CHUNK) * chunk_s / 86400).cast("int"))
+        .drop(PREV, IS_LAST, NEXT_CHUNK)
     )
 
 

@@ -29,6 +29,7 @@ TRACK_ORDER: tuple[str, ...] = ("ts", "lat", "lon", "sog", "cog", "name")
 
 PREV = "_prev"
 IS_LAST = "_is_last"
+NEXT_CHUNK = "_next_chunk"
 _CHUNK = "_chunk"
 _PREV_IN = "_prev_in_chunk"
 _HAS_NEXT = "_has_next_in_chunk"
@@ -53,7 +54,8 @@ def with_neighbours(
     time_col: str = "ts",
 ) -> DataFrame:
     """Attach ``_prev`` (struct of ``carry`` of the previous row in track order, NULL on a
-    track's first row) and/or ``_is_last`` (true on exactly one row per track).
+    track's first row) and/or ``_is_last`` (true on exactly one row per track) with
+    ``_next_chunk`` (the number of the next row's time chunk, NULL on a track's last row).
 
     ``order`` must start with ``time_col``, which must not be NULL."""
     if not order or order[0] != time_col:
@@ -77,15 +79,16 @@ def with_neighbours(
     if previous:
         chunk_cols.append(F.lag(F.col("_tail")).over(cw).alias("_prev_chunk_tail"))
     if last:
-        chunk_cols.append(F.lead(F.col(_CHUNK)).over(cw).isNull().alias("_last_chunk"))
+        chunk_cols.append(F.lead(F.col(_CHUNK)).over(cw).alias("_later_chunk"))
     chunks = chunks.select(*chunk_cols)
 
     joined = staged.join(chunks, [*keys, _CHUNK], "inner")
     if previous:
         joined = joined.withColumn(PREV, F.coalesce(F.col(_PREV_IN), F.col("_prev_chunk_tail")))
     if last:
-        joined = joined.withColumn(IS_LAST, ~F.col(_HAS_NEXT) & F.col("_last_chunk"))
-    return joined.drop(_CHUNK, _PREV_IN, _HAS_NEXT, "_prev_chunk_tail", "_last_chunk")
+        joined = joined.withColumn(NEXT_CHUNK, F.when(F.col(_HAS_NEXT), F.col(_CHUNK)).otherwise(F.col("_later_chunk")))
+        joined = joined.withColumn(IS_LAST, F.col(NEXT_CHUNK).isNull())
+    return joined.drop(_CHUNK, _PREV_IN, _HAS_NEXT, "_prev_chunk_tail", "_later_chunk")
 
 
 def with_running_sum(

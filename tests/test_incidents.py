@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keelpath.operators.incidents import (
     CollisionModel,
+    _features,
     fit_collision_model,
     incident_event_match,
     roc_auc,
@@ -62,3 +63,12 @@ def test_match_ignores_order_and_missing_vessel(spark):
     assert got[1]["event_found"] and got[1]["time_diff_s"] == -1800 and got[1]["danger_score"] == 150
     assert not got[2]["event_found"] and got[2]["dist_m"] is None
     assert not got[3]["event_found"]
+
+
+def test_scores_equal_those_of_the_fitted_model(spark, sf001):
+    events = q.located_events(spark, sf001).cache()
+    fitted = fit_collision_model(q.table(spark, sf001, "incident_labels"), events)
+    assert fitted.model is not None
+    own = {(r["mmsi_a"], r["mmsi_b"]): r["p_collision"] for r in score_collisions(fitted, events).collect()}
+    for r in fitted.model.transform(_features(events)).collect():
+        assert own[r["mmsi_a"], r["mmsi_b"]] == pytest.approx(r["probability"][1], abs=1e-9)
