@@ -30,7 +30,7 @@ from keelpath.sources.workspace import scratch_path
 WIDTH = 5
 LOWER = str.maketrans({c: c + 32 for c in range(65, 91)})
 #: Shingles and documents that a task packs together, and sets per block of a family.
-PACKED_SHINGLES, BLOCK_SETS = 1_500_000, 1000
+PACKED_SHINGLES, BLOCK_SETS = 250_000, 1000
 PACKED = "bucket int, owners binary, counts binary, shared binary, same binary, keys binary"
 
 

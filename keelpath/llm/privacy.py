@@ -22,8 +22,8 @@ from xxhash import xxh3_64_intdigest
 
 from keelpath.llm.arrow import struct_udf, values
 from keelpath.llm.bloom import collect_filter, may_hold
-from keelpath.llm.near_duplicates import similar_documents
-from keelpath.sources.workspace import scratch_path
+from keelpath.llm.words import mix
+from keelpath.sources.workspace import scratch_path, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,11 +33,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
-#: Characters on either side of a protected value that tell copied passages from new ones.
-CONTEXT = 80
-FOUND = "spans array<struct<kind: int, start: int, end: int>>, entities array<struct<entity: long, context: long>>"
-#: Percent of shared shingles from which one document is a reworked copy of another.
-COPIED = 30
+#: Characters on either side of a protected value that tell copied passages from new ones, and how
+#: many marks are taken of them.  Passages that share 70 % of their word pairs have a mark in common
+#: with 98 % certainty, those that share 5 % with 1.5 %.
+CONTEXT, MARKS = 200, 6
+SEEDS = mix(np.arange(1, 2 * MARKS + 1, dtype=np.uint64))[:, None]
+FOUND = "spans array<struct<kind: int, start: int, end: int>>, entities array<struct<entity: long, marks: array<long>>>"
 #: Pairs of values and terms that a task hands on together.
 PACKED_PAIRS = 500_000
 
@@ -82,20 +83,22 @@ def term_key(term: str) -> int:
     return xxh3_64_intdigest(term.lower()) - (1 << 63)
 
 
-def surroundings(text: str, spans: list[tuple[int, int, int]]) -> dict[int, int]:
-    """Each protected value of a text, with a hash of the characters around it."""
-    found: dict[int, int] = {}
-    for kind, start, end in spans:
-        context = term_key(text[max(0, start - CONTEXT) : end + CONTEXT])
-        entity = term_key(f"{kind} {text[start:end]}")
-        found[entity] = min(context, found.get(entity, context))
-    return found
+def marks(passages: list[str]) -> list[int]:
+    """Hashes that similar passages probably share: the least of their word pairs, in several orders."""
+    pairs = {" ".join(pair) for words in (p.lower().split() for p in passages) for pair in zip(words, words[1:])}
+    hashes = np.fromiter(map(xxh3_64_intdigest, pairs or {""}), np.uint64)
+    least = mix(hashes ^ SEEDS).min(axis=1)
+    return mix(least[::2] * np.uint64(31) + least[1::2]).view(np.int64).tolist()
 
 
 def examine(text: str | None) -> tuple[list[dict], list[dict]]:
-    """Where a text has protected values, and which."""
-    spans = base_spans(text or "")
-    entities = [{"entity": e, "context": c} for e, c in surroundings(text or "", spans).items()]
+    """Where a text has protected values, and which, with marks of the passages around them."""
+    text, around = text or "", {}
+    spans = base_spans(text)
+    for kind, start, end in spans:
+        passages = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+        around.setdefault(term_key(f"{kind} {text[start:end]}"), []).extend(passages)
+    entities = [{"entity": entity, "marks": marks(passages)} for entity, passages in around.items()]
     return [dict(zip(("kind", "start", "end"), x)) for x in spans], entities
 
 
@@ -128,54 +131,48 @@ def document_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
 
 
-def holding(docs: DataFrame, holders: DataFrame, path: str) -> DataFrame:
-    """(doc_id, text, component) of the documents ``holders`` (doc_id), stored below ``path``.
+def without_copies(held: DataFrame, rounds: int = 2) -> DataFrame:
+    """(key, entity, origin) of ``held`` (key, entity, marks): texts that hold a value in passages
+    copied from one another, reworked or not, have one ``origin``.
 
-    Copies of one text, reworked or not, have one ``component``.
+    Each round hands the smallest origin on to all texts that share a mark.
     """
-    held = docs.sparkSession.sparkContext.broadcast(collect_filter(holders.select(F.xxhash64("doc_id").alias("key"))))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(held.value, batch["key"].to_numpy().view(np.uint64)))).select(["doc_id", "text"])
-
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    texts.mapInArrow(pick, docs.select("doc_id", "text").schema).write.parquet(f"{path}/holders")
-    texts = docs.sparkSession.read.parquet(f"{path}/holders")
-    groups = similar_documents(docs.sparkSession, texts, COPIED).select("doc_id", F.col("component_id").alias("component"))
-    return texts.join(groups, "doc_id")
+    origins = held.withColumn("origin", F.col("key"))
+    for _ in range(rounds):
+        marked = origins.select("key", "entity", "marks", "origin", F.explode("marks").alias("mark"))
+        least = marked.groupBy("entity", "mark").agg(F.min("origin").alias("least"))
+        spread = marked.join(least, ["entity", "mark"]).groupBy("key", "entity").agg(F.first("marks").alias("marks"), F.min("least").alias("origin"))
+        origins = stored(spread, "copied-passages")
+    return origins.drop("marks")
 
 
-def shared_documents(holders: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows (entity, term, context, component), one for each of ``holders`` that has both.
+def shared_documents(docs: DataFrame, holders: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows (entity, term, origin), one for each text that has both.
 
-    Filters of the values and of the terms leave out most others; some may pass.
+    ``holders`` (key, entities) says which values of which texts matter.  Filters pick these texts
+    where they are read, and leave out most terms that are not among ``terms``; some may pass.
     """
-    share = holders.sparkSession.sparkContext.broadcast
-    wanted = share(collect_filter(entities.select(F.col("entity").alias("key"))))
-    known = share(collect_filter(terms.select(F.col("term").alias("key"))))
-    among = lambda bits, keys: may_hold(bits.value, keys.view(np.uint64))
+    share = docs.sparkSession.sparkContext.broadcast
+    wanted, known = share(collect_filter(holders.select("key"))), share(collect_filter(terms.select(F.col("term").alias("key"))))
 
-    def packed(rows: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
-        entity, context, component, found = zip(*rows)
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch["key"].to_numpy().view(np.uint64))))
+
+    def packed(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        entity, origin, found = zip(*rows)
         times = [len(x) for x in found]
-        columns = np.repeat(entity, times), np.concatenate(found), np.repeat(context, times), np.repeat(component, times)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["entity", "term", "context", "component"])
+        columns = np.repeat(entity, times), np.concatenate(found), np.repeat(origin, times)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["entity", "term", "origin"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n = [], 0
         for batch in batches:
-            for text, component in zip(values(batch["text"]), values(batch["component"])):
-                spans = base_spans(text or "")
-                around = surroundings(text or "", spans)
-                keys = np.fromiter(around, np.int64, len(around))
-                keys = keys[among(wanted, keys)].tolist()
-                if not keys:
-                    continue
-                found = np.unique(np.fromiter(map(term_key, {t[0] for t in free_terms(text, spans)}), np.int64))
-                found = found[among(known, found)]
-                for entity in keys:
-                    rows.append((entity, around[entity], component, found))
+            for text, entities in zip(values(batch["text"]), values(batch["entities"])):
+                found = np.unique(np.fromiter(map(term_key, {t[0] for t in free_terms(text, base_spans(text))}), np.int64))
+                found = found[may_hold(known.value, found.view(np.uint64))]
+                for entity in entities:
+                    rows.append((entity["entity"], entity["origin"], found))
                     n += len(found)
                     if n > PACKED_PAIRS:
                         yield packed(rows)
@@ -183,53 +180,57 @@ def shared_documents(holders: DataFrame, entities: DataFrame, terms: DataFrame)
         if rows:
             yield packed(rows)
 
-    return holders.select("text", "component").mapInArrow(pair, "entity long, term long, context long, component long")
+    texts = keyed(docs).select("key", "text").mapInArrow(pick, "key long, text string")
+    return texts.join(holders, "key").select("text", "entities").mapInArrow(pair, "entity long, term long, origin long")
 
 
 def disclosures(docs: DataFrame, found: DataFrame, path: str, min_contexts: int, threshold: float) -> DataFrame:
     """(term, share) of the terms that reveal a protected value, with the largest share.
 
-    A pair needs ``min_contexts`` documents that are no copies of one another and have
-    different surroundings of the value: neither copies of one text or passage nor repetition
-    within a text is evidence.
+    A pair needs ``min_contexts`` documents whose passages around the value are no copies of one
+    another: neither copies nor repetition within a text is evidence.
     """
-    held = found.select("doc_id", F.inline("entities"))
     n = max(2, found.count())
+    held = without_copies(found.select("key", F.inline("entities")).dropDuplicates(["key", "entity"]))
     entities = (
-        held.groupBy("entity", "context").agg(F.count("*").alias("n"))
+        held.groupBy("entity", "origin").agg(F.count("*").alias("n"))
         .groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("entity_df"))
-        .where(F.col("contexts") >= min_contexts)
+        .where(F.col("contexts") >= min_contexts).drop("contexts")
     )
+    entities = stored(entities, "known-values")
     # A term in more documents than this cannot reach the threshold, even if it is in all of the value's.
     most = lambda df: F.pow(df, F.lit(threshold)) * F.pow(F.lit(float(n)), F.lit(1 - threshold)) * 1.000001
     limit = entities.agg(most(F.max("entity_df"))).first()[0] or 0.0
     document_counts(docs).where((F.col("df") >= min_contexts) & (F.col("df") <= limit)).write.parquet(f"{path}/terms")
     counts = docs.sparkSession.read.parquet(f"{path}/terms")
-    holders = held.join(entities, "entity", "left_semi").select("doc_id").distinct()
+    holders = held.join(entities, "entity", "left_semi").groupBy("key").agg(F.collect_list(F.struct("entity", "origin")).alias("entities"))
     pairs = (
-        shared_documents(holding(docs, holders, path), entities, counts)
-        .groupBy("entity", "term", "component").agg(F.min("context").alias("context"), F.count("*").alias("n"))
-        .groupBy("entity", "term", "context").agg(F.sum("n").alias("n"))
+        shared_documents(docs, stored(holders, "value-holders"), counts)
+        .groupBy("entity", "term", "origin").agg(F.count("*").alias("n"))
         .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("both"))
         .where(F.col("contexts") >= min_contexts)
     )
     information = F.log(n / F.col("entity_df"))
     mutual = F.log(n * F.least("both", "entity_df", "df") / (F.col("entity_df") * F.col("df")))
     return (
-        pairs.join(entities.drop("contexts"), "entity").join(counts, "term")
+        pairs.join(entities, "entity").join(counts, "term")
         .select("term", F.when(information > 0, mutual / information).otherwise(0.0).alias("share"))
         .where(F.col("share") >= threshold)
         .groupBy("term").agg(F.max("share").alias("share"))
     )
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, text): equal rows have one key, rows that only share a doc_id have not."""
+    return docs.select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, term, start, end): where ``terms`` (term) stand outside protected values.
+    """(key, term, start, end): where ``terms`` (term) stand outside protected values.
 
     A filter picks the texts and terms, so a few others may be among them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(collect_filter(terms.select(F.col("term").alias("key"))))
-    kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, term long, start int, end int"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,22 +245,23 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
                     at += [k] * len(new)
             if rows:
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at)), *columns], ["doc_id", "term", "start", "end"])
+                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(at)), *columns], ["key", "term", "start", "end"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, kinds)
+    return keyed(docs).select("key", "text").mapInArrow(search, "key long, term long, start int, end int")
 
 
 def find_personal_data(
     spark: SparkSession, docs: DataFrame, min_contexts: int = 3, generalise_at: float = 0.6, remove_at: float = 0.9
 ) -> DataFrame:
-    """Per document (doc_id, text): ``spans``, the protected values and revealing terms in it.
+    """Per row of ``docs`` (doc_id, text): ``spans``, the protected values and revealing terms in it,
+    and ``key``, which only equal rows share.
 
     A span is (kind, start, end, remove) with ``kind`` an index of ``KINDS`` and positions in
     characters, ordered by kind and start; ``remove`` marks terms that reveal almost
-    everything.  Null and empty texts have no spans.
+    everything.  Null and empty texts have no spans; repeated rows have the same ones.
     """
     path = scratch_path(spark, "personal-data")
-    examined = docs.select("doc_id", struct_udf(FOUND, examine)("text").alias("f")).select("doc_id", "f.*")
+    examined = keyed(docs).select("doc_id", "key", struct_udf(FOUND, examine)("text").alias("f")).select("doc_id", "key", "f.*")
     examined.write.parquet(f"{path}/values")
     found = spark.read.parquet(f"{path}/values")
     disclosures(docs, found, path, min_contexts, generalise_at).write.parquet(f"{path}/revealing")
@@ -267,11 +269,11 @@ def find_personal_data(
     term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end", (F.col("share") >= remove_at).alias("remove"))
     terms = (
         occurrences(docs, revealing).join(revealing, "term")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(term)).alias("terms"))
+        .groupBy("key").agg(F.sort_array(F.collect_set(term)).alias("terms"))
     )
     base = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(False).alias("remove")))
-    return found.join(terms, "doc_id", "left").select(
-        "doc_id", F.when(F.col("terms").isNull(), base).otherwise(F.concat(base, "terms")).alias("spans")
+    return found.join(terms, "key", "left").select(
+        "doc_id", "key", F.when(F.col("terms").isNull(), base).otherwise(F.concat(base, "terms")).alias("spans")
     )
 
 
@@ -305,10 +307,10 @@ def sanitised(text: str | None, spans: list[dict] | None) -> tuple[str | None]:
 def sanitise(spark: SparkSession, docs: DataFrame, **limits) -> DataFrame:
     """The documents with personal data and revealing terms taken out of their text.
 
-    All columns stay, and texts without such data are as they were; ``doc_id`` must be unique.
+    All columns stay, and so do all rows, repeated ones too.  Texts without such data are as they were.
     """
-    found = find_personal_data(spark, docs, **limits).where(F.size("spans") > 0)
-    spans = found.select(F.col("doc_id").alias("sanitised_id"), F.col("spans").alias("sanitised_spans"))
-    clean = struct_udf("text string", sanitised)("text", "sanitised_spans").getField("text")
-    joined = docs.join(spans, F.col("doc_id") == F.col("sanitised_id"), "left")
-    return joined.withColumn("text", clean).select(docs.columns)
+    found = find_personal_data(spark, docs, **limits).where(F.size("spans") > 0).dropDuplicates(["key"])
+    row = F.struct(*docs.columns).alias("row")
+    joined = docs.select(row, F.xxhash64("doc_id", "text").alias("key")).join(found.select("key", "spans"), "key", "left")
+    clean = struct_udf("text string", sanitised)("row.text", "spans").getField("text")
+    return joined.withColumn("clean", clean).select(*[F.col("clean" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])

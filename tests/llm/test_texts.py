@@ -85,6 +85,14 @@ def test_revealing_terms_are_found_wherever_they_stand(spark):
     assert clean[200] == rows[200][1].replace("QUILLFEATHER", "") and clean[9] == rows[9][1]
 
 
+def test_repeated_rows_and_shared_ids_stay_apart(spark):
+    # Made-up addresses.
+    rows = [(1, "to a@example.com", "x", 0), (1, "to a@example.com", "x", 0), (1, "or to b@example.com", None, 0), (1, "no one", "x", 0), (None, "c@example.com", "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, spans int")
+    clean = sorted(tuple(r) for r in sanitise(spark, docs).select("text", "key", "spans").collect())
+    assert clean == [("<EMAIL>", "x", 0), ("no one", "x", 0), ("or to <EMAIL>", None, 0), ("to <EMAIL>", "x", 0), ("to <EMAIL>", "x", 0)]
+
+
 def test_reworked_copies_are_no_evidence(spark):
     # A made-up address in one text, which is copied with changes next to it.
     story = f"{prose(1, 60)} %s quill@example.com {prose(2, 60)}"
