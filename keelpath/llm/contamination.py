@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from keelpath.llm.arrow import struct_udf, values
 from keelpath.llm.bloom import collect_filter, may_hold
 from keelpath.llm.words import Words, windows
+from keelpath.sources.workspace import stored
 
+#: Pairs of equal windows that are held at once.
+PAIRS_AT_ONCE = 2_000_000
 HASHED = "id long, words binary, seeds array<long>"
 
 
@@ -50,19 +53,34 @@ def hashed_words(texts: DataFrame, min_words: int, seen: np.ndarray | None = Non
     return texts.mapInArrow(run, HASHED)
 
 
+def runs(i: np.ndarray, j: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins matches of ``n`` windows from places ``i`` and ``j`` on that follow on one another."""
+    order = np.lexsort((i, j - i))
+    i, j, n = i[order], j[order], n[order]
+    new = np.r_[True, (i[1:] != i[:-1] + n[:-1]) | (np.diff(j - i) != 0)][: len(i)]
+    starts = np.flatnonzero(new)
+    return i[starts], j[starts], np.add.reduceat(n, starts) if len(starts) else n
+
+
+def matches(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the longest runs of equal windows in both arrays, and their numbers of windows.
+
+    ``other`` is searched in parts, so that a text that repeats itself takes no more memory."""
+    found, step = [], max(1, PAIRS_AT_ONCE // max(1, len(own)))
+    for start in range(0, len(other), step):
+        part = other[start : start + step]
+        order = np.argsort(part, kind="stable")
+        low, high = (np.searchsorted(part, own, side, sorter=order) for side in ("left", "right"))
+        i = np.repeat(np.arange(len(own)), high - low)
+        j = start + order[np.arange(len(i)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+        found.append(runs(i, j, np.ones(len(i), np.int64)))
+    return runs(*map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 3
+
+
 def tiles(item: np.ndarray, text: np.ndarray, min_words: int) -> list[int]:
     """Lengths of the tiles between two arrays of word hashes, longest first."""
-    own, other = windows(item, min_words), windows(text, min_words)
-    order = np.argsort(other, kind="stable")
-    low, high = (np.searchsorted(other, own, side, sorter=order) for side in ("left", "right"))
-    i = np.repeat(np.arange(len(own)), high - low)
-    j = order[np.arange(len(i)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)]
-    # Neighbouring windows on one diagonal form a match that cannot be longer.
-    by_diagonal = np.lexsort((i, j - i))
-    i, j = i[by_diagonal], j[by_diagonal]
-    starts = np.flatnonzero(np.r_[True, (np.diff(i) != 1) | (np.diff(j) != 1)][: len(i)])
-    lengths = np.diff(np.r_[starts, len(i)]) + min_words - 1
-    heap = [(-int(n), int(i[s]), int(j[s])) for s, n in zip(starts, lengths)]
+    i, j, n = matches(windows(item, min_words), windows(text, min_words))
+    heap = list(zip((1 - min_words - n).tolist(), i.tolist(), j.tolist()))
     heapq.heapify(heap)
     marked_item, marked_text, out = np.zeros(len(item), bool), np.zeros(len(text), bool), []
     while heap:
@@ -90,7 +108,7 @@ def contaminated(
     """
     items = hashed_words(benchmark.select(F.col("item_id").cast("long").alias("id"), "text"), min_words).distinct()
     seen = collect_filter(items.select(F.explode("seeds").alias("key")))
-    found = hashed_words(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), min_words, seen).distinct()
+    found = stored(hashed_words(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), min_words, seen).distinct(), "likely-leaks")
 
     seeds = lambda rows, name: rows.select(F.col("id").alias(name), F.explode("seeds").alias("seed"))
     enough = F.ceil(min_coverage * F.length("words") / 8 / min_words)

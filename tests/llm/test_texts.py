@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keelpath.llm import contamination
 from keelpath.llm.contamination import contaminated, drop_contaminated, tiles
 from keelpath.llm.language import identify_languages, language, train_languages
 from keelpath.llm.packing import pack_documents
@@ -107,6 +108,14 @@ def test_reordered_passages_are_tiles():
     assert tiles(a, a[:4], 5) == []
 
 
+def test_texts_of_one_word_take_little_memory(monkeypatch):
+    word = np.ones(150_000, np.uint64)
+    assert tiles(word[:100], word, 5) == [100]
+    whole = tiles(np.r_[word[:30], np.arange(9, dtype=np.uint64)], np.tile(np.arange(7, dtype=np.uint64), 40), 5)
+    monkeypatch.setattr(contamination, "PAIRS_AT_ONCE", 50)
+    assert tiles(np.r_[word[:30], np.arange(9, dtype=np.uint64)], np.tile(np.arange(7, dtype=np.uint64), 40), 5) == whole == [7]
+
+
 def test_documents_with_benchmark_items_are_found(spark, docs, no_docs):
     item = prose(2, 120).split()
     items = [(1, " ".join(item[:40])), (2, " ".join(item[60:90] + item[:30])), (3, prose(9, 40)), (4, "too short"), (5, None)]
