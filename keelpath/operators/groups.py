@@ -5,44 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelpath.sources.workspace import stored
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None, checkpoint_every: int = 2) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Each round takes, for every node, the smallest label among itself and its neighbours
-    (a grouped ``min`` that combines map-side), then jumps each label to its label's
-    label, which roughly halves the distance to the component minimum.  Labels are always
-    ids of the same component and only decrease, so the fixpoint is the component
+    (a grouped ``min`` that combines map-side), then replaces labels whose own node has a
+    smaller one by that, which roughly halves the distance to the component minimum.  Labels
+    are always ids of the same component and only decrease, so the fixpoint is the component
     minimum.  Rounds run until no label changes; ``max_rounds`` only guards against a
-    runaway job and raises rather than return labels that have not settled.  Lineage is
-    cut with ``checkpoint()`` every few rounds; the session must name a checkpoint
-    directory.  Returns ``node, label``."""
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    # The edge list is read every round: compute it once and keep it out of the lineage.
-    links = both.union(both.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = links.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    runaway job and raises rather than return labels that have not settled.  Each round's
+    labels are stored, so plans stay short.  Returns ``node, label``."""
+    both = edges.select(F.col(src).alias("node"), F.col(dst).alias("other")).filter(F.col(src) != F.col(dst))
+    back = both.select(F.col("other").alias("node"), F.col("node").alias("other"))
+    own = both.union(back).select("node", F.col("node").alias("other"))
+    links = stored(both.union(back).union(own).distinct(), "component-links")
+    labels = links.where("node = other").select(F.col("node").alias("other"), F.col("node").alias("label"))
     round_no = 0
     while True:
         round_no += 1
         if max_rounds is not None and round_no > max_rounds:
             raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-        offers = links.join(labels.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "label")
-        spread = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.alias("s")
-            .join(spread.select(F.col("node").alias("l_node"), F.col("label").alias("l_label")), F.col("s.label") == F.col("l_node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("l_label"), F.col("s.label"))).alias("label"))
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.cache()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        before = F.min(F.when(F.col("node") == F.col("other"), F.col("label"))).alias("before")
+        spread = stored(links.join(labels, "other").groupBy("node").agg(F.min("label").alias("label"), before), "component-labels")
+        if spread.where("label < before").isEmpty():
+            return spread.select("node", "label")
+        # Only labels that improve are looked up, so the common ones of large components are not.
+        lower = spread.select(F.col("node").alias("label"), F.col("label").alias("lower")).where("lower < label")
+        improved = stored(spread.select("label").distinct().join(lower, "label"), "component-shortcuts")
+        labels = spread.join(improved, "label", "left").select(F.col("node").alias("other"), F.coalesce("lower", "label").alias("label"))
 
 
 def encounter_groups(events: DataFrame) -> DataFrame:
