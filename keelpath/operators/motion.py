@@ -22,10 +22,12 @@ def implied_knots(dist_km: Column, dt_s: Column) -> Column:
     return F.when(dt_s.isNull() | (dt_s == 0), F.lit(0.0)).otherwise(speed)
 
 
-def with_implied_speed(fixes: DataFrame, chunk_s: int = 3600, key: str | tuple[str, ...] = "mmsi") -> DataFrame:
+def with_implied_speed(
+    fixes: DataFrame, chunk_s: int = 3600, key: str | tuple[str, ...] = "mmsi", order: tuple[str, ...] = TRACK_ORDER
+) -> DataFrame:
     """Add ``dt_prev_s``, ``dist_prev_km`` and ``implied_kn`` against each fix's previous
     fix in track order; all input columns are kept.  ``key`` names the track."""
-    df = with_neighbours(fixes, key=key, carry=("ts", "lat", "lon"), chunk_s=chunk_s)
+    df = with_neighbours(fixes, key=key, order=order, carry=("ts", "lat", "lon"), chunk_s=chunk_s)
     prev = F.col(PREV)
     dt = seconds_between(prev["ts"], F.col("ts"))
     dist = haversine_km(prev["lat"], prev["lon"], F.col("lat"), F.col("lon"))

@@ -3,7 +3,7 @@ through, so they chain with ``DataFrame.transform`` in any combination."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelpath.functions.geo import box_bounds, haversine_km
@@ -11,48 +11,57 @@ from keelpath.functions.times import instant
 from keelpath.params import Area, Cleaning, Motion, Period
 
 
+def real_position() -> Column:
+    """Latitude and longitude in [-90, 90] and [-180, 180]: the 91/181 "not available" markers
+    fail by range, and exactly (0, 0) is rejected."""
+    lat, lon = F.col("lat"), F.col("lon")
+    return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0) & ~((lat == 0.0) & (lon == 0.0))
+
+
 def valid_positions(fixes: DataFrame) -> DataFrame:
-    """Keep fixes with a time, a positive id and a real position.
+    """Keep fixes with a time, a positive id and a real position."""
+    return fixes.filter(F.col("ts").isNotNull() & (F.col("mmsi") > 0) & real_position())
 
-    Latitude and longitude must lie in [-90, 90] and [-180, 180]; the 91/181
-    "not available" markers fail by range, and exactly (0, 0) is rejected.
-    """
-    lat, lon = F.col("lat"), F.col("lon")
-    return fixes.filter(
-        F.col("ts").isNotNull()
-        & (F.col("mmsi") > 0)
-        & lat.between(-90.0, 90.0)
-        & lon.between(-180.0, 180.0)
-        & ~((lat == 0.0) & (lon == 0.0))
-    )
+
+def vessel_class(cleaning: Cleaning = Cleaning()) -> Column:
+    mobile = F.col("mobile_type")
+    return mobile.isNull() | mobile.isin(*cleaning.mobile_classes)
 
 
 def mobile_class_filter(fixes: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Keep vessel transponders of the listed classes (exact text) or of unknown class."""
-    mobile = F.col("mobile_type")
-    return fixes.filter(mobile.isNull() | mobile.isin(*cleaning.mobile_classes))
+    return fixes.filter(vessel_class(cleaning))
+
+
+def in_period(period: Period = Period()) -> Column:
+    cond = F.col("ts") >= instant(period.start)
+    return cond if period.end is None else cond & (F.col("ts") <= instant(period.end))
 
 
 def time_range_filter(fixes: DataFrame, period: Period = Period()) -> DataFrame:
     """Keep fixes whose ``ts`` lies in the period, both ends inclusive."""
-    cond = F.col("ts") >= instant(period.start)
-    if period.end is not None:
-        cond = cond & (F.col("ts") <= instant(period.end))
-    return fixes.filter(cond)
+    return fixes.filter(in_period(period))
+
+
+def in_box(area: Area = Area()) -> Column:
+    lat_min, lat_max, lon_min, lon_max = box_bounds(area)
+    return F.col("lat").between(lat_min, lat_max) & F.col("lon").between(lon_min, lon_max)
 
 
 def bbox_filter(fixes: DataFrame, area: Area = Area()) -> DataFrame:
     """Keep fixes inside the rectangle around the study circle (bounds inclusive).
 
     Literal bounds, so the filter is pushed into Parquet scans of typed fix tables."""
-    lat_min, lat_max, lon_min, lon_max = box_bounds(area)
-    return fixes.filter(F.col("lat").between(lat_min, lat_max) & F.col("lon").between(lon_min, lon_max))
+    return fixes.filter(in_box(area))
+
+
+def center_distance_km(area: Area = Area()) -> Column:
+    return haversine_km(F.col("lat"), F.col("lon"), area.center_lat, area.center_lon)
 
 
 def radius_filter(fixes: DataFrame, area: Area = Area()) -> DataFrame:
     """Add ``dist_center_km`` and keep fixes within the radius of the centre."""
-    dist = haversine_km(F.col("lat"), F.col("lon"), area.center_lat, area.center_lon)
-    return fixes.withColumn("dist_center_km", dist).filter(F.col("dist_center_km") <= area.radius_km)
+    return fixes.withColumn("dist_center_km", center_distance_km(area)).filter(F.col("dist_center_km") <= area.radius_km)
 
 
 def area_filter(fixes: DataFrame, area: Area = Area()) -> DataFrame:

@@ -50,8 +50,8 @@ from keelpath.plans.cleaning import cleaning_stages, min_fix_filter as _min_fix_
 from keelpath.plans.detection import EVENT_COLUMNS, detection_stages, events_from_candidates
 from keelpath.plans.report import collision_report as _collision_report
 from keelpath.plans.report import collision_trajectories as _collision_trajectories
-from keelpath.plans.run import run_collision_job, write_report
-from keelpath.sources.reports import FIX_COLUMNS, parse_fields as _parse_fields, select_fields as _select_fields
+from keelpath.plans.run import by_day, run_collision_job, write_report
+from keelpath.sources.reports import FIX_COLUMNS, parse_fields as _parse_fields, select_fields as _select_fields, with_day
 from keelpath.sources.workspace import scratch_path, stored
 
 P = JobParams()
@@ -411,12 +411,10 @@ def multi_area_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned fixes once as Parquet partitioned by UTC day (below the
-    session's checkpoint folder) and return the stored table."""
-    from keelpath.functions.times import utc_date
-
+    session's checkpoint folder), a bounded number of files a day, and return the stored table."""
     path = scratch_path(spark, "cleaned-fixes")
-    cleaned = clean_fixes(spark, data_dir).withColumn("day", utc_date(F.col("ts")))
-    cleaned.write.partitionBy("day").parquet(path)
+    cleaned = with_day(clean_fixes(spark, data_dir))
+    by_day(cleaned).write.partitionBy("day").parquet(path)
     return spark.read.schema(cleaned.schema).parquet(path)
 
 
