@@ -1,11 +1,11 @@
 """Main text of web pages, by a style tree of each site.
 
-The pages of a host are laid over one another: blocks at the same place of the document tree
-are compared across pages.  How evenly a block's text is spread over the pages that have
-such a place is its entropy; a text that stands on all of them carries no information and
-its branch has no importance.  How an element presents itself (its tag, class, id and role)
-adds what one page alone can tell: menus, footers or adverts are unimportant however much
-their words vary.  Branches of low importance are left out of every page.
+The pages of a host are laid over one another: texts at the same place of the document tree
+are compared across pages.  How much a text tells about the page follows from the share of the
+pages with such a place that have it there: one that stands on all of them tells nothing.  How an
+element presents itself (its tag, class, id and role) adds what one page alone can tell: menus,
+footers or adverts are unimportant however much their words vary.  What is unimportant is left
+out of every page.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from keelpath.llm.arrow import struct_udf
+from keelpath.sources.workspace import stored
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,6 +45,8 @@ FURNITURE_WORDS = frozenset(
     "subscribe subscription teaser toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+#: Parts of an article whose id names their subject for links, not their style.
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6 p li dt figure table".split())
 
 
 class Block(NamedTuple):
@@ -103,8 +106,9 @@ def blocks(page: str) -> list[Block]:
 def inside(parent: Element, tag: str, attributes: str) -> Element:
     """A new element below ``parent``; what is in page furniture is furniture."""
     names = {k.lower(): v.strip("\"'").lower() for k, v in NAMED.findall(attributes)} if attributes else {}
-    words = {w for v in names.values() for w in re.split(r"[\s_-]+", v)}
     main = parent.main or tag in MAIN
+    style = [v for k, v in names.items() if k != "id" or not (main and tag in TITLED)]
+    words = {w for v in style for w in re.split(r"[\s_-]+", v)}
     furniture = parent.furniture or tag in FURNITURE or bool(words & FURNITURE_WORDS) or tag == "header" and not main
     return Element(tag, f"{parent.place}/{tag}.{names.get('class', '')}", main, furniture)
 
@@ -121,19 +125,23 @@ def place_key(block: Block) -> int:
 def site_furniture(pages: DataFrame, min_pages: int = 8, min_importance: float = 0.1) -> DataFrame:
     """Per host, the ``keys`` of unimportant blocks, from rows (host, html).
 
-    A text that k pages have, out of m blocks at its place, is worth ``1 - log(k) / log(m)``.
-    Places with fewer than ``min_pages`` blocks tell nothing.  In an article only text
-    that is all there is at its place is unimportant.  As few texts can be on most pages, a host has few keys.
+    A text that k of the m pages with its place have there is worth ``1 - log(k) / log(m)``.  Places
+    on fewer than ``min_pages`` pages tell nothing.  In an article only what all pages have is
+    unimportant.  Pages with the same article count once, so copies of a page are no evidence.
+    As few texts can be on most pages, a host has few keys.
     """
 
-    def keys(page: str | None) -> tuple[list[dict]]:
-        found = {key(b): {"key": key(b), "place": place_key(b), "main": b.main} for b in blocks(page or "")}
-        return (list(found.values()),)
-
-    listed = struct_udf("blocks array<struct<key: long, place: long, main: boolean>>", keys)
-    rows = pages.where("host is not null").select("host", F.inline(listed("html").getField("blocks")))
-    texts = rows.groupBy("host", "place", "key", "main").agg(F.count("*").alias("k"))
-    places = rows.groupBy("host", "place").agg(F.count("*").alias("m"))
+    def listed(page: str | None) -> tuple[int, list[dict]]:
+        found = blocks(page or "")
+        article = "\n".join(b.text for b in ([b for b in found if b.main] or found))
+        rows = {key(b): {"key": key(b), "place": place_key(b), "main": b.main} for b in found}
+        return xxh3_64_intdigest(article) - (1 << 63), list(rows.values())
+
+    parts = struct_udf("article long, blocks array<struct<key: long, place: long, main: boolean>>", listed)
+    found = pages.where("host is not null").select("host", parts("html").alias("p"))
+    rows = found.select("host", "p.article", F.inline("p.blocks"))
+    texts = rows.groupBy("host", "place", "key", "main", "article").count().groupBy("host", "place", "key", "main").agg(F.count("*").alias("k"))
+    places = rows.groupBy("host", "place", "article").count().groupBy("host", "place").agg(F.count("*").alias("m"))
     worth = 1 - F.log("k") / F.log("m")
     return (
         texts.where("k > 1")
@@ -157,9 +165,12 @@ def main_text(page: Column | str, unimportant: Column | str) -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Each page's id, url, main text and its length in characters, from (page_id, url, html)."""
+    """Each page's id, url, main text and its length in characters, from (page_id, url, html).
+
+    Repeated rows have a result each.  A page without a host in its url is judged by itself."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    found = pages.join(site_furniture(pages), "host", "left")
+    # Stored, the few keys have a known size and mostly travel to the pages, not the pages to them.
+    found = pages.join(stored(site_furniture(pages), "site-furniture"), "host", "left")
     text = main_text("html", "keys").getField("text")
     return found.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

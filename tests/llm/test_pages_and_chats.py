@@ -28,6 +28,27 @@ def test_what_a_whole_site_repeats_is_left_out(spark):
     assert extract_pages(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def page_of(k: int, before: str = "", inside: str = "") -> str:
+    return f"<body>{before}<div><p>Story {k} begins</p>{inside}<p>and story {k} ends</p></div></body>"
+
+
+def test_menus_without_a_telling_name_are_left_out(spark):
+    menu = "<div class='x1'><ul><li>Home</li><li>News</li><li>Shop</li></ul></div>"
+    rows = [(k, f"https://c.example/{k}", page_of(k, menu)) for k in range(200)]
+    found = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {k: f"Story {k} begins\nand story {k} ends" for k in range(200)}
+
+
+def test_articles_keep_titled_parts_and_lose_notices(spark):
+    parts = "<section id='related-work'><h2 id='search'>On search %d</h2><p>Others %d</p></section>"
+    article = lambda k: f"<article><p>Body {k}</p><p>Read our terms.</p>{parts % (k, k)}</article>"
+    rows = [(k, f"https://d.example/{k}", article(k)) for k in range(20)]
+    copies = [(k, f"https://e.example/{k}", article(k if k < 3 else 3)) for k in range(20)]
+    found = {(r["url"][8], r["page_id"]): r["text"] for r in extract_pages(spark.createDataFrame(rows + copies, PAGES)).collect()}
+    assert found["d", 5] == "Body 5\nOn search 5\nOthers 5"
+    assert found["e", 9] == "Body 3\nRead our terms.\nOn search 3\nOthers 3"
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     rows = [(1, "http://a/é x", "same"), (2, None, "same"), (3, "http://b", None), (4, "http://c", "a\r\n\r\nb" * 2000)]
     pages = spark.createDataFrame(rows, PAGES)
