@@ -4,12 +4,13 @@ Instead of sorting all suffixes of the corpus, the suffixes at a difference cove
 first.  A difference cover of a period holds, for any two positions, a common distance at
 which both are sampled.  So two equal long strings have equal sampled strings inside them.
 
-1. Sampled suffixes get a name from their first bytes, and equal names are found by sorting.
+1. Sampled suffixes get a name from their first bytes, and sorting brings equal names together.
 2. Only suffixes that begin shortly before a repeated name can repeat.  These remaining
-   suffixes are merged by sorting them on their first 400 bytes, and neighbours are compared.
+   suffixes are sorted by the name of their first 400 bytes, and neighbours are compared.
 
-Names are 64-bit hashes, which meet packed in arrays.  Texts that are equal as a whole take
-part once.
+Names are hashes.  Texts lie in packs of about 2 MB, and a pack sends each of its names once,
+so that a string which stands everywhere is as light as any other.  One bit for each name comes
+back.  Texts that are equal as a whole take part once.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from zlib import compress, decompress
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,11 @@ from keelpath.sources.workspace import scratch_path
 PERIOD = 200
 #: {0..9} and the tens up to half the period: every distance modulo PERIOD is a difference.
 COVER = np.array(sorted({*range(10), *range(10, PERIOD // 2 + 10, 10)}))
-FILTER_BITS = 1 << 28
 BASE = 0x9E3779B97F4A7C15
-#: Names that a task packs together.
-PACKED_NAMES = 4_000_000
+#: Bytes of text in a pack; a longer text is a pack of its own.
+PACK_BYTES = 1 << 21
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+PACK = "keys binary, ends binary, text binary, near binary"
 
 
 @lru_cache(maxsize=2)
@@ -58,109 +59,125 @@ def names(text: bytes, length: int, at: np.ndarray) -> np.ndarray:
     return mix((sums[at + length] - sums[at]) * down[at])
 
 
-def sampled(size: int, length: int) -> np.ndarray:
-    """Positions at the difference cover with ``length`` bytes behind them."""
-    at = (np.arange(0, size, PERIOD)[:, None] + COVER).ravel()
-    return at[at + length <= size]
-
-
-def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order by bucket, and each key's bucket."""
-    bucket = ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-    return np.argsort(bucket, kind="stable"), bucket
-
-
-def runs(sorted_values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and the end."""
-    return np.r_[np.flatnonzero(np.diff(sorted_values, prepend=sorted_values[:1] - 1)), len(sorted_values)]
-
-
-def repeated(keys: np.ndarray) -> np.ndarray:
-    """Which keys occur more than once."""
-    order = np.argsort(keys)
-    same = np.diff(keys[order]) == 0
-    out = np.zeros(len(keys), bool)
-    out[order[np.r_[False, same] | np.r_[same, False]]] = len(keys) > 1
-    return out
-
-
-def filter_bits(keys: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bits for the low half of a name in its bucket's part of the filter, of ``part`` bits."""
-    spread = mix(keys & np.uint64(0xFFFFFFFF))
-    return tuple(((spread >> np.uint64(s)) % np.uint64(part)).astype(np.int64) for s in (0, 32))
-
-
-def repeated_names(texts: DataFrame, length: int, buckets: int, partitions: int) -> np.ndarray:
-    """A filter (buckets x bytes, 32 MB in all) of the sampled names that occur twice.
-
-    Half a name travels: within its bucket that is enough for a filter, which may let more pass.
+class Pack:
+    """Texts one after the other: their keys, where each ends, and ``near``, the ranges of
+    positions (from, to) at which a repeated string may start."""
+
+    def __init__(self, keys: np.ndarray, ends: np.ndarray, text: bytes, near: np.ndarray) -> None:
+        self.keys, self.ends, self.text, self.near = keys, ends, text, near
+        self.starts = np.r_[0, ends[:-1]]
+
+    @classmethod
+    def of(cls, texts: list[tuple[int, bytes]], near: np.ndarray = np.empty(0, np.int64)) -> Pack:
+        keys, texts = zip(*texts)
+        return cls(np.array(keys, np.int64), np.cumsum([len(t) for t in texts]), b"".join(texts), near)
+
+    @classmethod
+    def read(cls, row: dict) -> Pack:
+        keys, ends, near = (np.frombuffer(row[c], np.int64) for c in ("keys", "ends", "near"))
+        return cls(keys, ends, pa.decompress(row["text"], int(ends[-1]), "zstd", asbytes=True), near)
+
+    def row(self) -> dict:
+        text = pa.compress(self.text, "zstd", asbytes=True)
+        return {"keys": self.keys.tobytes(), "ends": self.ends.tobytes(), "text": text, "near": self.near.tobytes()}
+
+    def fitting(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The positions with ``length`` bytes of their text behind them."""
+        return at[at + length <= self.ends[np.searchsorted(self.ends, at, "right")]]
+
+    def sampled(self, length: int) -> np.ndarray:
+        """Positions at the difference cover."""
+        at = (np.arange(0, len(self.text), PERIOD)[:, None] + COVER).ravel()
+        return self.fitting(at[at < len(self.text)], length)
+
+    def remaining(self, width: int) -> np.ndarray:
+        """Positions in the ranges of ``near``."""
+        first, last = self.near.reshape(-1, 2).T
+        change = np.zeros(len(self.text) + 1, np.int8)
+        change[first], change[last] = 1, -1
+        return self.fitting(np.flatnonzero(np.cumsum(change[:-1], dtype=np.int8)), width)
+
+    def narrowed(self, at: np.ndarray, width: int) -> Pack | None:
+        """The texts with a repeated name at one of the positions ``at``, and what is near one."""
+        n, start = len(self.text), self.starts[np.searchsorted(self.ends, at, "right")]
+        change = np.bincount(np.maximum(at - PERIOD + 1, start), minlength=n + 1) - np.bincount(at + 1, minlength=n + 1)
+        open_at = np.cumsum(change)[:-1] > 0
+        texts, near, size = [], [], 0
+        for key, a, b in zip(self.keys.tolist(), self.starts.tolist(), self.ends.tolist()):
+            edges = np.flatnonzero(np.diff(open_at[a : b - width + 1], prepend=False, append=False))
+            if len(edges):
+                texts.append((key, self.text[a:b]))
+                near.append(edges + size)
+                size += b - a
+        return Pack.of(texts, np.concatenate(near)) if texts else None
+
+    def cut(self, at: np.ndarray, width: int) -> Iterator[dict]:
+        """Per text, the bytes removed, the runs they form, and the SHA-256 of the rest."""
+        change = np.zeros(len(self.text) + 1, np.int64)
+        change[at] += 1
+        change[at + width] -= 1
+        gone, raw = np.cumsum(change)[:-1] > 0, np.frombuffer(self.text, np.uint8)
+        for key, a, b in zip(self.keys.tolist(), self.starts.tolist(), self.ends.tolist()):
+            out = gone[a:b]
+            spans = int(np.count_nonzero(np.diff(out, prepend=False) & out))
+            yield {"key": key, "removed": int(out.sum()), "spans": spans, "kept": sha256(raw[a:b][~out].tobytes()).hexdigest()}
+
+
+def table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one after the other, so that only one is unpacked at a time."""
+    for batch in batches:
+        for row in zip(*map(values, batch.columns)):
+            yield dict(zip(batch.schema.names, row))
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct names, where each name is among them, and how often they occur."""
+    return np.unique(keys, return_inverse=True, return_counts=True)
+
+
+def with_repeated(packs: DataFrame, keys_of: Callable[[Pack], np.ndarray], kind: type) -> DataFrame:
+    """Add to each pack ``twice``: a bit for each of its distinct names that another pack has too.
+
+    Names are dealt to buckets by their leading bits, so a pack's sorted names already lie in
+    the order of buckets.  Of a name, as many low bits travel as ``kind`` holds.
     """
-    part = FILTER_BITS // buckets // 8 * 8
+    partitions = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * partitions
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for text in values(batch["text"]):
-                held.append(names(text, length, sampled(len(text), length)))
-                n += len(held[-1])
-                if n > PACKED_NAMES:
-                    yield packed(held)
-                    held, n = [], 0
-        if n:
-            yield packed(held)
-
-    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, times = np.unique(np.concatenate(held), return_counts=True)
-        keys = np.repeat(keys, np.minimum(times, 2))  # twice says it all
-        order, bucket = by_bucket(keys, buckets)
-        ends = runs(bucket[order])
-        parts = [keys[order[a:b]].astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[order[ends[:-1]]]), pa.array(parts, pa.binary())], ["bucket", "keys"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: dict[int, list] = {}
-        for batch in batches:
-            for bucket, keys in zip(values(batch["bucket"]), values(batch["keys"])):
-                met.setdefault(bucket, []).append(np.frombuffer(keys, np.uint32))
-        for bucket, keys in met.items():
-            keys = np.concatenate(keys).astype(np.uint64)
-            bits = np.zeros(part, bool)
-            for at in filter_bits(keys[repeated(keys)], part):
-                bits[at] = True
-            yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([np.packbits(bits).tobytes()])], ["bucket", "bits"])
-
-    sent = texts.select("text").mapInArrow(send, "bucket long, keys binary").repartition(partitions, "bucket")
-    out = np.zeros((buckets, part // 8), np.uint8)
-    for row in sent.mapInArrow(meet, "bucket long, bits binary").toLocalIterator():
-        out[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
-def candidates(text: bytes, width: int, known: np.ndarray) -> np.ndarray:
-    """Positions whose ``width`` bytes may stand elsewhere too: a repeated name is near."""
-    length = width - PERIOD + 1
-    at = sampled(len(text), length)
-    if len(text) < width or not len(at):
-        return at[:0]
-    keys = names(text, length, at)
-    _, bucket = by_bucket(keys, len(known))
-    hit = np.ones(len(at), bool)
-    for bit in filter_bits(keys, known.shape[1] * 8):
-        hit &= (known[bucket, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
-    change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, np.maximum(at[hit] - PERIOD + 1, 0), 1)
-    np.add.at(change, at[hit] + 1, -1)
-    return np.flatnonzero(np.cumsum(change)[: len(text) - width + 1])
-
-
-def cut(text: bytes, starts: np.ndarray, width: int) -> tuple[int, int, str]:
-    """Bytes removed, runs they form, and the SHA-256 of the rest, given where repeats start."""
-    change = np.zeros(len(text) + 1, np.int64)
-    change[starts] += 1
-    change[starts + width] -= 1
-    gone = np.cumsum(change)[:-1] > 0
-    spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
-    return int(gone.sum()), spans, sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()
+        for row in table_rows(batches):
+            keys = distinct(keys_of(Pack.read(row)))[0]
+            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            ends = np.r_[np.flatnonzero(np.diff(bucket, prepend=-1)), len(keys)]
+            parts = [keys[a:b].astype(kind).tobytes() for a, b in zip(ends, ends[1:])]
+            columns = [pa.array(bucket[ends[:-1]]), pa.array([row["pack"]] * len(parts), pa.int64()), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "pack", "names"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sort each bucket's names, and mark those that equal a neighbour."""
+        for bucket, rows in groupby(table_rows(batches), itemgetter("bucket")):
+            owners, parts = zip(*[(r["pack"], np.frombuffer(r["names"], kind)) for r in rows])
+            keys = np.concatenate(parts)
+            order = np.argsort(keys)
+            same = np.diff(keys[order]) == 0
+            twice = np.zeros(len(keys), bool)
+            twice[order[np.r_[False, same] | np.r_[same, False]]] = len(keys) > 1
+            bits = [np.packbits(b).tobytes() for b in np.split(twice, np.cumsum([len(p) for p in parts])[:-1])]
+            sizes = [len(p) for p in parts]
+            columns = [pa.array(owners, pa.int64()), pa.array([bucket] * len(parts), pa.int64()), pa.array(sizes, pa.int64()), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["pack", "bucket", "n", "bits"])
+
+    sent = packs.mapInArrow(send, "bucket long, pack long, names binary").repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    answers = sent.mapInArrow(compare, "pack long, bucket long, n long, bits binary")
+    twice = F.sort_array(F.collect_list(F.struct("bucket", "n", "bits")))
+    return packs.join(answers.groupBy("pack").agg(twice.alias("twice")), "pack")
+
+
+def repeated_at(at: np.ndarray, keys: np.ndarray, answers: list[dict]) -> np.ndarray:
+    """The positions whose name occurs again, in the same pack or in another."""
+    _, place, times = distinct(keys)
+    bits = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["n"]) for a in answers]
+    return at[(np.concatenate(bits).astype(bool) | (times > 1))[place]]
 
 
 def later_copies(digests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -193,12 +210,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
     ``n_bytes`` of UTF-8, ``n_removed``, ``n_spans`` (runs of removed bytes) and the
     ``kept_sha256`` of the remaining bytes.  Strings do not cross documents; occurrences may
     overlap and may lie in one document.  Null texts are empty; shorter ones stay whole.  Rows
-    may share a ``doc_id``: each is a document of its own.
+    may share a ``doc_id``: each is a document of its own.  Other columns are not read.
     ``width`` must exceed ``PERIOD``.
     """
-    path = scratch_path(spark, "repeats")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * partitions
+    path, length = scratch_path(spark, "repeats"), width - PERIOD + 1
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     docs = docs.select(F.col("doc_id").cast("long"), raw.alias("text")).where("doc_id is not null")
     # Rows with one key are equal, and so is what is left of them.
@@ -208,98 +223,54 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 400) -> Da
     digests = spark.read.parquet(f"{path}/digests")
     copies = digests.groupBy("sha").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     digests = digests.join(copies, "sha", "left").withColumn("copied", F.col("n").isNotNull() & (F.col("n_bytes") >= width))
-
-    known = spark.sparkContext.broadcast(repeated_names(docs, width - PERIOD + 1, buckets, partitions))
-
     spared = later_copies(digests)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(~spared(batch["key"].to_numpy())))
-            hit = [len(candidates(text, width, known.value)) > 0 for text in values(batch["text"])]
-            kept = batch.filter(pa.array(hit, pa.bool_()))
-            small = pa.array([compress(text, 1) for text in values(kept["text"])], pa.binary())
-            yield pa.RecordBatch.from_arrays([kept["key"], small], ["key", "text"])
-
-    docs.select("key", "text").mapInArrow(pick, "key long, text binary").write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
-
-    def keyed(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Candidate positions ordered by bucket, their names, buckets and bucket runs."""
-        at = candidates(text, width, known.value)
-        keys = names(text, width, at)
-        order, bucket = by_bucket(keys, buckets)
-        return at[order], keys[order], bucket[order], runs(bucket[order])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for key, text in zip(values(batch["key"]), values(batch["text"])):
-                _, keys, bucket, ends = keyed(decompress(text))
-                held.append((np.full(len(ends) - 1, key), bucket[ends[:-1]], np.diff(ends), keys))
-                n += len(keys)
-                if n > PACKED_NAMES:
-                    yield packed(held)
-                    held, n = [], 0
-        if held:
-            yield packed(held)
-
-    def packed(held: list[tuple]) -> pa.RecordBatch:
-        owner, bucket, counts, keys = map(np.concatenate, zip(*held))
-        by_key = np.argsort(np.repeat(bucket, counts), kind="stable")
-        order = np.argsort(bucket, kind="stable")
-        owner, bucket, counts, keys = owner[order], bucket[order], counts[order], keys[by_key]
-        ends, sums = runs(bucket), np.r_[0, np.cumsum(counts)]
-        rows = [
-            (int(bucket[a]), owner[a:b].tobytes(), counts[a:b].tobytes(), keys[sums[a] : sums[b]].tobytes())
-            for a, b in zip(ends, ends[1:])
-        ]
-        kinds = (pa.int64(), *[pa.binary()] * 3)
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["bucket", "owners", "counts", "keys"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each bucket and home of documents, which of their names are repeated."""
-        met: dict[int, list] = {}
-        for batch in batches:
-            for bucket, *row in zip(*map(values, batch.columns)):
-                met.setdefault(bucket, []).append([np.frombuffer(x, k) for x, k in zip(row, (np.int64, np.int64, np.uint64))])
-        for bucket, rows in met.items():
-            owner, counts, keys = map(np.concatenate, zip(*rows))
-            twice = repeated(keys)
-            home = owner % partitions
-            order, by_key = np.argsort(home, kind="stable"), np.argsort(np.repeat(home, counts), kind="stable")
-            owner, counts, home, twice = owner[order], counts[order], home[order], twice[by_key]
-            ends, sums = runs(home), np.r_[0, np.cumsum(counts)]
-            out = [
-                (int(home[a]), bucket, owner[a:b].tobytes(), counts[a:b].tobytes(), np.packbits(twice[sums[a] : sums[b]]).tobytes())
-                for a, b in zip(ends, ends[1:])
-            ]
-            kinds = (pa.int64(), pa.int64(), *[pa.binary()] * 3)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["home", "bucket", "owners", "counts", "bits"]
-            )
-
-    def finish(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        """Put the answers for one home's documents back in place, and cut their texts."""
-        flags: dict[int, dict] = {}
-        for row in answers.sort_values("bucket").itertuples():
-            counts = np.frombuffer(row.counts, np.int64)
-            bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), count=int(counts.sum())).astype(bool)
-            for key, part in zip(np.frombuffer(row.owners, np.int64).tolist(), np.split(bits, np.cumsum(counts)[:-1])):
-                flags.setdefault(key, {})[row.bucket] = part
-        rows, texts = [], texts.drop_duplicates("key")
-        for key, text in zip(texts["key"], map(decompress, texts["text"])):
-            at = keyed(text)[0]
-            rows.append((key, *cut(text, at[np.concatenate(list(flags[key].values()))], width)))
-        return pd.DataFrame(rows, columns=["key", "removed", "spans", "kept"])
-
-    answers = (
-        texts.mapInArrow(send, "bucket long, owners binary, counts binary, keys binary")
-        .repartition(partitions, "bucket")
-        .mapInArrow(meet, "home long, bucket long, owners binary, counts binary, bits binary")
-    )
-    homes = texts.withColumn("home", F.pmod("key", F.lit(partitions))).groupBy("home")
-    done = homes.cogroup(answers.groupBy("home")).applyInPandas(finish, "key long, removed long, spans long, kept string")
+    def written(packs: Iterator[Pack | None]) -> Iterator[pa.RecordBatch]:
+        for pack in packs:
+            if pack:
+                yield pa.RecordBatch.from_pylist([pack.row()], pa.schema([(c.split()[0], pa.binary()) for c in PACK.split(", ")]))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packs() -> Iterator[Pack]:
+            held, size = [], 0
+            chosen = (batch.filter(pa.array(~spared(batch["key"].to_numpy()))) for batch in batches)
+            for row in table_rows(chosen):
+                if held and size + len(row["text"]) > PACK_BYTES:
+                    yield Pack.of(held)
+                    held, size = [], 0
+                held.append((row["key"], row["text"]))
+                size += len(row["text"])
+            if held:
+                yield Pack.of(held)
+
+        return written(packs())
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packs() -> Iterator[Pack | None]:
+            for row in table_rows(batches):
+                pack = Pack.read(row)
+                at = pack.sampled(length)
+                yield pack.narrowed(repeated_at(at, names(pack.text, length, at), row["twice"]), width)
+
+        return written(packs())
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in table_rows(batches):
+            pack = Pack.read(row)
+            at = pack.remaining(width)
+            yield pa.RecordBatch.from_pylist(list(pack.cut(repeated_at(at, names(pack.text, width, at), row["twice"]), width)))
+
+    def keep(packs: DataFrame, name: str) -> DataFrame:
+        packs.withColumn("pack", F.monotonically_increasing_id()).write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    long_enough = docs.where(F.length("text") >= width).select("key", "text")
+    packs = keep(long_enough.mapInArrow(gather, PACK), "packs")
+    # Half a name is enough here: a wrong match only lets more positions through.
+    named = with_repeated(packs, lambda pack: names(pack.text, length, pack.sampled(length)), np.uint32)
+    near = keep(named.mapInArrow(narrow, PACK), "near")
+    compared = with_repeated(near, lambda pack: names(pack.text, width, pack.remaining(width)), np.uint64)
+    done = compared.mapInArrow(finish, "key long, removed long, spans long, kept string").dropDuplicates(["key"])
     whole = lambda when_copied, name, otherwise: F.when(F.col("copied"), when_copied).otherwise(F.coalesce(name, otherwise))
     return digests.join(done, "key", "left").select(
         "doc_id",
