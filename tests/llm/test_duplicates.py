@@ -73,6 +73,6 @@ def test_rows_may_share_an_id(spark):
 @pytest.mark.parametrize(("length", "removed"), [(399, 0), (400, 400), (900, 900)])
 def test_only_long_passages_are_removed(spark, length, removed):
     passage = "#" + prose(7, 300)[: length - 2] + "#"
-    rows = [(k, f"{prose(10 + k, 150)}{k}{passage}{k}{prose(50 + k, 20 * k)}") for k in range(12)]
+    rows = [(k, f"{prose(10 + k, 150)}{chr(65 + k)}{passage}{chr(65 + k)}{prose(50 + k, 20 * k)}") for k in range(12)]
     found = remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
     assert {r["n_removed"] for r in found} == {removed} and len(found) == 12
