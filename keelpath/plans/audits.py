@@ -1,5 +1,5 @@
 """Named queries that account for reports: which were rejected and why, whether the live feed
-agrees with them, and the trips they describe."""
+agrees with them, the trips and vessels they describe, and who was near an incident."""
 
 from __future__ import annotations
 
@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelpath.functions.geo import haversine_km
+from keelpath.functions.text import parse_long
 from keelpath.functions.times import utc_date
 from keelpath.operators import quality
+from keelpath.operators.names import resolve_names
 from keelpath.operators.motion import seconds_between, with_implied_speed
 from keelpath.operators.tracks import PREV, TRACK_ORDER, with_neighbours, with_running_sum
+from keelpath.operators.register import SIZES, TEXTS
+from keelpath.operators.register import vessel_register as _vessel_register
+from keelpath.operators.witnesses import nearest_vessels, place_incidents
 from keelpath.params import JobParams
-from keelpath.plans.queries import TRACK_FIELDS, P, cleaned_tracks, parse_fields, reports, table
+from keelpath.plans.queries import TRACK_FIELDS, P, cleaned_tracks, events_of, parse_fields, reports, table
 from keelpath.sources.reports import parse_fields as typed
 from keelpath.sources.reports import select_fields
 from keelpath.sources.workspace import scratch_path, stored
@@ -107,3 +112,19 @@ def trips(cleaned: DataFrame, max_gap_s: int = 600, params: JobParams = JobParam
 def vessel_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's trips between stops and silences."""
     return trips(cleaned_tracks(spark, data_dir), params=P)
+
+
+def vessel_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vessel's identity, type and size, from all its reports."""
+    fields = {*TEXTS.values(), *SIZES.values()}
+    lines = reports(spark, data_dir).select("mobile_type", parse_long(F.col("mmsi")).alias("mmsi"), *sorted(fields))
+    return _vessel_register(quality.mobile_class_filter(lines.where("mmsi > 0"), P.cleaning))
+
+
+def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vessels nearest to every reported incident, with their names."""
+    cleaned = cleaned_tracks(spark, data_dir)
+    placed = stored(place_incidents(table(spark, data_dir, "incident_labels"), events_of(cleaned)), "placed-incidents")
+    return nearest_vessels(placed, cleaned).join(resolve_names(cleaned), "mmsi", "left").select(
+        "incident_id", "witness_no", "mmsi", "vessel_name", "seen_ts", "dist_km"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keelpath.plans.reference_sql import _BOX, _TRACK_ORDER, CLEANING_CTES, PARSED_CTE, _haversine, _with
+from keelpath.plans.reference_sql import _BOX, _TRACK_ORDER, CLEANING_CTES, DETECTION_CTES, PARSED_CTE, _haversine, _num, _with
 
 _LINE = "src_file, report_time, mobile_type, mmsi, latitude, longitude"
 _LINE_ORDER = ", ".join(f"line.{c} NULLS FIRST" for c in _LINE.split(", "))
@@ -59,3 +59,41 @@ VESSEL_TRIPS_SQL = _with(
            arg_min(lat, nth) AS start_lat, arg_min(lon, nth) AS start_lon, arg_max(lat, nth) AS end_lat, arg_max(lon, nth) AS end_lon
     FROM numbered GROUP BY mmsi, trip HAVING min(ts) < max(ts)""",
 )
+
+
+def _most_frequent(value: str, name: str) -> str:
+    return f"""(SELECT v FROM (SELECT {value} AS v FROM sent s WHERE s.mmsi = m.mmsi) WHERE v IS NOT NULL
+      GROUP BY v ORDER BY count(*) DESC, v LIMIT 1) AS {name}"""
+
+
+_SIZES = {"length": "length_m", "width": "width_m", "size_a": "to_bow_m", "size_b": "to_stern_m", "size_c": "to_starboard_m", "size_d": "to_port_m"}
+
+VESSEL_REGISTER_SQL = f"""WITH sent AS (
+      SELECT * REPLACE (CASE WHEN regexp_matches(mmsi, '^[+-]?[0-9]+$') THEN TRY_CAST(mmsi AS BIGINT) END AS mmsi)
+      FROM ais_reports WHERE mobile_type IS NULL OR mobile_type IN ('Class A', 'Class B')
+    )
+    SELECT mmsi, (SELECT count(*) FROM sent s WHERE s.mmsi = m.mmsi) AS n_reports,
+      {", ".join(_most_frequent(f"CASE WHEN upper(trim({c}, ' ')) NOT IN ('', 'UNKNOWN', 'UNDEFINED') THEN upper(trim({c}, ' ')) END", c) for c in ("imo", "callsign", "ship_type"))},
+      {", ".join(_most_frequent(f"CASE WHEN ({_num(c)}) >= 0 THEN {_num(c)} END", name) for c, name in _SIZES.items())}
+    FROM (SELECT DISTINCT mmsi FROM sent WHERE mmsi > 0) m"""
+
+INCIDENT_WITNESSES_SQL = _with(
+    DETECTION_CTES,
+    f""", placed AS (
+      SELECT i.*, coalesce(i.lat BETWEEN -90 AND 90 AND i.lon BETWEEN -180 AND 180 AND NOT (i.lat = 0 AND i.lon = 0), false) AS given,
+             CASE WHEN given THEN i.lat ELSE l.collision_lat END AS at_lat, CASE WHEN given THEN i.lon ELSE l.collision_lon END AS at_lon
+      FROM incident_labels i LEFT JOIN located l
+        ON i.mmsi_2 IS NOT NULL AND l.mmsi_a = least(i.mmsi_1, i.mmsi_2) AND l.mmsi_b = greatest(i.mmsi_1, i.mmsi_2)
+       AND abs(epoch(l.collision_ts) - epoch(i.reported_ts)) <= 3600
+    ),
+    seen AS (
+      SELECT p.incident_id, c.mmsi, c.ts AS seen_ts, {_haversine('c.lat', 'c.lon', 'p.at_lat', 'p.at_lon')} AS dist_km, floor(dist_km * 1e6 + 0.5) AS mm
+      FROM placed p JOIN cleaned c ON abs(epoch(c.ts) - epoch(p.reported_ts)) <= 900
+       AND c.mmsi IS DISTINCT FROM p.mmsi_1 AND c.mmsi IS DISTINCT FROM p.mmsi_2
+      WHERE p.at_lat IS NOT NULL
+    ),
+    nearest AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY incident_id, mmsi ORDER BY mm, seen_ts, dist_km) = 1)
+    SELECT incident_id, CAST(row_number() OVER (PARTITION BY incident_id ORDER BY mm, n.mmsi) AS INTEGER) AS witness_no,
+           n.mmsi, vessel_name, seen_ts, dist_km
+    FROM nearest n LEFT JOIN names USING (mmsi) QUALIFY witness_no <= 5""",
+)
