@@ -25,8 +25,8 @@ from keelpath.sources.workspace import scratch_path
 
 END_OF_DOCUMENT = (1).to_bytes(4, "little")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Pieces that a task packs at once, tasks whose leftovers meet, and leftovers each passes on.
-LOCAL_PIECES, FAN_IN, MAX_OPEN = 400_000, 8, 10_000
+#: Pieces that a task packs at once, and tasks whose leftovers meet.
+LOCAL_PIECES, FAN_IN = 400_000, 8
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,8 +99,9 @@ def pack_locally(capacity: int):
     return pack
 
 
-def merge_open(capacity: int, nearly_full: int):
-    """Per task: best-fit underfull sequences into one another.
+def merge_open(capacity: int, nearly_full: int, partners: int):
+    """Per task: best-fit underfull sequences into one another, and leave the ``partners``
+    emptiest open.
 
     Rows are (sequence, members, fill, open); ``members`` are the local sequences it is made
     of, with their offsets.  A merged sequence takes the number of its first member.
@@ -115,7 +116,7 @@ def merge_open(capacity: int, nearly_full: int):
         for at, offset, own in zip(bins, offsets, items["members"]):
             members[at] += [{"sequence": x["sequence"], "base": int(x["base"] + offset)} for x in own]
         still = np.zeros(len(fill), bool)
-        still[np.argsort(fill, kind="stable")[:MAX_OPEN]] = True  # the emptiest can gain most
+        still[np.argsort(fill, kind="stable")[:partners]] = True
         yield pd.DataFrame(
             {"sequence": [x[0]["sequence"] for x in members], "members": members, "fill": fill, "open": still & (fill < nearly_full)}
         )
@@ -136,6 +137,8 @@ def pack_documents(
     path = scratch_path(spark, "packed")
     pieces = token_pieces(docs, vocabulary, max_tokens)
     tasks = max(1, pieces.rdd.getNumPartitions())
+    # Files may hold texts of one length.  Dealt anew, each task has pieces of all lengths.
+    pieces = pieces.repartition(tasks, "doc_id", "piece")
     pieces.mapInPandas(pack_locally(max_tokens), PIECES + ", sequence long, offset long, fill long").write.parquet(f"{path}/local")
     local = spark.read.parquet(f"{path}/local")
 
@@ -143,11 +146,14 @@ def pack_documents(
     items = local.where((F.col("offset") == 0) & (F.col("fill") < nearly_full)).select(
         "sequence", itself.alias("members"), "fill", F.lit(True).alias("open")
     )
+    # Of two sequences that fit together one is at most half full, and best fit leaves a task few
+    # of these.  So each task needs to pass on only as many partners as there are such sequences.
+    partners = items.where(F.col("fill") <= max_tokens // 2).count()
     merged, level = [], 0
     while True:
         tasks = -(-tasks // FAN_IN)
         items.where("open").repartition(tasks).mapInPandas(
-            merge_open(max_tokens, nearly_full),
+            merge_open(max_tokens, nearly_full, partners),
             "sequence long, members array<struct<sequence: long, base: long>>, fill long, open boolean",
         ).write.parquet(f"{path}/level-{level}")
         items = spark.read.parquet(f"{path}/level-{level}")

@@ -133,12 +133,15 @@ def test_items_that_repeat_a_line_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["coverage"]) for r in found] == [(1, 7, 1.0)]
 
 
-def test_sequences_hold_every_token_once(spark, docs, texts, no_docs):
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_sequences_hold_every_token_once(spark, docs, texts, no_docs, vocabulary):
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        vocabulary = file.read()
     encode = Tokenizer.from_str(vocabulary).encode
     rows = pack_documents(spark, docs, vocabulary, 512).collect()
     for row in rows:
@@ -151,3 +154,12 @@ def test_sequences_hold_every_token_once(spark, docs, texts, no_docs):
         ends[row["sequence_id"]] = row["offset"] + row["length"]
     assert max(ends.values()) <= 512 and len(ends) <= sum(ends.values()) / 512 + 2
     assert pack_documents(spark, no_docs, vocabulary).count() == 0
+
+
+def test_lengths_stored_apart_are_packed_together(spark, vocabulary):
+    one = pack_documents(spark, spark.createDataFrame([(0, "word " * 300)], "doc_id long, text string"), vocabulary, 4096).first()["length"]
+    # Long and short texts, of about 0.6 and 0.3 of a sequence, in files of their own.
+    rows = [(k, "word " * (300 if k < 200 else 150)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    packed = pack_documents(spark, docs, vocabulary, int(one / 0.6))
+    assert packed.count() == 400 and packed.select("sequence_id").distinct().count() <= 204
