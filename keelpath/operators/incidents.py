@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -109,11 +109,9 @@ def fit_collision_model(incidents: DataFrame, events: DataFrame, max_dt_s: int =
         ]
     )
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(
-        model.transform(train)
-    )
+    auc = roc_auc(train.withColumn("margin", _margin(model)), "margin")
     train.unpersist()
-    return CollisionModel(model, n, pos, float(auc), base)
+    return CollisionModel(model, n, pos, auc, base)
 
 
 def save_collision_model(spark: SparkSession, fitted: CollisionModel, path: str) -> DataFrame:
@@ -127,19 +125,21 @@ def save_collision_model(spark: SparkSession, fitted: CollisionModel, path: str)
     return spark.read.parquet(f"{path}/report")
 
 
-def score_collisions(fitted: CollisionModel, events: DataFrame) -> DataFrame:
-    """``p_collision`` for every event; events with equal features get equal values.
+def _margin(model: PipelineModel) -> Column:
+    """The fitted log-odds as plain arithmetic on the features, so tasks need no model object."""
+    _, scaler, regression = model.stages
+    spread = scaler.std.toArray()
+    weights = [c / d if d else 0.0 for c, d in zip(regression.coefficients.toArray().tolist(), spread.tolist())]
+    offset = regression.intercept - sum(w * m for w, m in zip(weights, scaler.mean.toArray().tolist()))
+    return sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(float(offset)))
 
-    The fitted weights become plain column arithmetic, so tasks need no model object."""
+
+def score_collisions(fitted: CollisionModel, events: DataFrame) -> DataFrame:
+    """``p_collision`` for every event; events with equal features get equal values."""
     feats = _features(events)
     if fitted.model is None:
         return feats.select("mmsi_a", "mmsi_b", F.lit(float(fitted.base_rate)).alias("p_collision"))
-    _, scaler, regression = fitted.model.stages
-    spread = scaler.std.toArray()
-    weights = [c / d if d else 0.0 for c, d in zip(regression.coefficients.toArray().tolist(), spread.tolist())]
-    offset = regression.intercept - sum(w * m for w, m in zip(weights, scaler.mean.toArray().tolist()))
-    margin = sum((F.col(c) * w for c, w in zip(FEATURES, weights)), F.lit(float(offset)))
-    return feats.select("mmsi_a", "mmsi_b", (1 / (1 + F.exp(-margin))).alias("p_collision"))
+    return feats.select("mmsi_a", "mmsi_b", (1 / (1 + F.exp(-_margin(fitted.model)))).alias("p_collision"))
 
 
 def roc_auc(scores: DataFrame, score_col: str = "p_collision", label_col: str = "label") -> float | None:

@@ -72,3 +72,10 @@ def test_scores_equal_those_of_the_fitted_model(spark, sf001):
     own = {(r["mmsi_a"], r["mmsi_b"]): r["p_collision"] for r in score_collisions(fitted, events).collect()}
     for r in fitted.model.transform(_features(events)).collect():
         assert own[r["mmsi_a"], r["mmsi_b"]] == pytest.approx(r["probability"][1], abs=1e-9)
+
+
+def test_no_model_object_enters_the_tasks(spark, sf001, monkeypatch):
+    events = q.located_events(spark, sf001).cache()
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("the model would be sent to the tasks"))
+    fitted = fit_collision_model(q.table(spark, sf001, "incident_labels"), events)
+    assert fitted.model is not None and 0.5 <= fitted.train_auc <= 1
