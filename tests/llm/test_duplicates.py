@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
-from keelpath.llm.near_duplicates import keep_one_of_each, similar_documents
+from keelpath.llm.near_duplicates import connecting_links, keep_one_of_each, similar_documents
 from keelpath.llm.repeats import COVER, PERIOD, remove_repeats
 from tests.llm.conftest import prose
 
@@ -31,6 +32,31 @@ def test_groups_equal_those_of_all_pairs(spark, docs, texts):
     assert group[1] == group[2] == 0 and group[6] == 6
 
 
+def test_links_connect_the_groups_of_a_large_family():
+    """Made-up sets: each lacks some members of one template, and has as many that it may share."""
+    rng = np.random.default_rng(5)
+    sets = []
+    for _ in range(250):
+        n = rng.integers(0, 30)
+        sets.append(np.sort(np.r_[rng.permutation(150)[n:], 150 + rng.permutation(90)[:n]]))
+    sizes = [len(s) + int(own) for s, own in zip(sets, rng.integers(0, 12, len(sets)))]
+    overlap = np.array([[len(np.intersect1d(a, b, assume_unique=True)) for b in sets] for a in sets])
+    similar = 100 * overlap >= 80 * (np.add.outer(sizes, sizes) - overlap)
+
+    def groups(links) -> list[int]:
+        label = list(range(len(sets)))
+        for a, b in links:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+        return label
+
+    found = list(connecting_links(sets, sizes, 80))
+    assert all(similar[a, b] for a, b in found)
+    assert groups(found) == groups(np.argwhere(np.triu(similar, 1)))
+    # No link within a group that is connected already.
+    assert len(found) == len(sets) - len(set(groups(found))) and 1 < len(set(groups(found))) < 200
+
+
 def test_one_of_each_group_stays_with_its_columns(spark, docs, no_docs):
     kept = keep_one_of_each(spark, docs)
     assert kept.columns == docs.columns
