@@ -156,6 +156,20 @@ def test_sequences_hold_every_token_once(spark, docs, texts, no_docs, vocabulary
     assert pack_documents(spark, no_docs, vocabulary).count() == 0
 
 
+def test_few_words_are_kept_and_frequent_ones_stay(vocabulary, monkeypatch):
+    from keelpath.llm import tokens
+
+    monkeypatch.setattr(tokens, "MAX_WORDS", 100)
+    tokenizer, encoded = tokens.WordTokenizer(vocabulary), []
+    encode = tokenizer.encode_word
+    monkeypatch.setattr(tokenizer, "encode_word", lambda word: encoded.append(word) or encode(word))
+    for seed in range(60):
+        text = f"frequent {prose(seed, 20)}, again."
+        assert tokenizer(text) == tokenizer.encode(text)
+        assert len(tokenizer.known) + len(tokenizer.older) <= 2 * (100 + 24)
+    assert encoded.count("frequent") == 1
+
+
 def test_lengths_stored_apart_are_packed_together(spark, vocabulary):
     one = pack_documents(spark, spark.createDataFrame([(0, "word " * 300)], "doc_id long, text string"), vocabulary, 4096).first()["length"]
     # Long and short texts, of about 0.6 and 0.3 of a sequence, in files of their own.
