@@ -8,6 +8,7 @@ import os
 import pytest
 
 from keelpath.operators import quality
+from keelpath.operators.proximity import tolerance_cover
 from keelpath.params import Period
 from keelpath.plans import queries as q
 from keelpath.plans.areas import area_events, fixes_by_area
@@ -32,6 +33,13 @@ def test_no_nested_loops_or_python(spark, sf0001, query):
         assert bad not in plan, bad
 
 
+def test_tolerance_box_is_computed_once_per_fix(spark):
+    """Its width must not be worked out again for every bucket and every bound."""
+    fixes = spark.createDataFrame([], "mmsi long, ts timestamp, lat double, lon double")
+    plan = tolerance_cover(fixes)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ASIN(") == 1
+
+
 def test_filters_reach_typed_scan(spark, sf0001, tmp_path):
     raw = spark.read.parquet(os.path.join(sf0001, "ais_reports.parquet"))
     table = str(tmp_path / "fixes")
