@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelpath.operators.ranking import global_row_number
+
 
 def incident_event_match(incidents: DataFrame, events: DataFrame, max_dt_s: int = 3600) -> DataFrame:
     """For each incident report, the detected event of the same (unordered) vessel pair
@@ -143,8 +144,13 @@ def score_collisions(fitted: CollisionModel, events: DataFrame) -> DataFrame:
 
 
 def roc_auc(scores: DataFrame, score_col: str = "p_collision", label_col: str = "label") -> float | None:
-    """Area under the ROC curve of a score against a 0/1 label."""
+    """Area under the ROC curve of a score against a 0/1 label: the share of pairs of a 1 and
+    a 0 in which the 1 scores higher, equal scores counting half.
+
+    It follows from the ranks of the 1s, so no pairs are formed.  Rows without a score or a
+    label do not count."""
     rows = scores.select(F.col(score_col).cast("double").alias("s"), F.col(label_col).cast("double").alias("y"))
-    if rows.filter("y = 1").limit(1).count() == 0 or rows.filter("y = 0").limit(1).count() == 0:
-        return None
-    return float(BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC").evaluate(rows))
+    ranked = global_row_number(rows.dropna(), [F.col("s").asc()])
+    tied = ranked.groupBy("s").agg(F.avg("rank").alias("rank"), F.sum("y").alias("ones"), F.sum(1 - F.col("y")).alias("zeros"))
+    ones, zeros, ranks = tied.agg(F.sum("ones"), F.sum("zeros"), F.sum(F.col("rank") * F.col("ones"))).first()
+    return (ranks - ones * (ones + 1) / 2) / (ones * zeros) if ones and zeros else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row
@@ -79,3 +80,15 @@ def test_no_model_object_enters_the_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("the model would be sent to the tasks"))
     fitted = fit_collision_model(q.table(spark, sf001, "incident_labels"), events)
     assert fitted.model is not None and 0.5 <= fitted.train_auc <= 1
+
+
+@pytest.mark.parametrize("distinct", [40, 1_000_000])
+def test_area_under_the_curve_equals_that_of_all_pairs(spark, distinct):
+    rng = np.random.default_rng(1)
+    score = rng.integers(0, distinct, 3000)
+    label = rng.random(3000) < 0.3 + 0.4 * score / distinct
+    gap = score[label][:, None] - score[~label]
+    rows = [*zip(score.astype(float).tolist(), label.astype(float).tolist()), (5.0, None), (None, 1.0)]
+    scores = spark.createDataFrame(rows, "p_collision double, label double")
+    assert roc_auc(scores) == pytest.approx(((gap > 0) + (gap == 0) / 2).mean(), abs=1e-12)
+    assert roc_auc(scores.where("label = 1")) is None and roc_auc(scores.limit(0)) is None
